@@ -159,11 +159,11 @@ def select_existing(df: DataFrame, cols: Sequence[str] = CLEAN_COLUMNS) -> DataF
     return df.select(*_present(df, cols))
 
 
-def row_local_clean(raw: DataFrame) -> DataFrame:
+def row_local_clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every cleaning step that looks at one row only, in one projection.
 
     Besides the clean columns it keeps ``fetched_at`` and ``status`` for the
-    steps that compare or filter rows.  These steps never raise, so running
+    steps that compare or filter rows, and the ``keep`` columns.  These steps never raise, so running
     them before de-duplication changes no result, and it shuffles compact
     text instead of nested credits.
     """
@@ -180,7 +180,7 @@ def row_local_clean(raw: DataFrame) -> DataFrame:
     df = mask_unrated(df)
     df = to_millions(df)
     df = null_placeholders(df)
-    extra = [c for c in ("fetched_at", "status") if c in df.columns]
+    extra = [c for c in ("fetched_at", "status", *keep) if c in df.columns]
     return df.select(*_present(df, CLEAN_COLUMNS), *extra)
 
 

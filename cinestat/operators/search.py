@@ -35,17 +35,20 @@ def search_by_director(df: DataFrame, actor: str | None, director: str | None) -
     )
 
 
-def person_name(raw: DataFrame, person_id: int, role: str = "cast") -> DataFrame:
-    """One-row frame with the name credited to ``person_id`` in ``role``.
+def credited_name(person_id: int, role: str = "cast"):
+    """Aggregate: the smallest name credited to ``person_id`` in ``role``
+    ('cast' or 'crew') over all records."""
+    entries = F.filter(F.col(f"credits.{role}"), lambda p: p.getField("id") == F.lit(person_id))
+    return F.min(F.array_min(entries.getField("name")))
 
-    ``role`` is 'cast' or 'crew'.  When several names occur, the smallest is
-    taken.  The credits are exploded on the executors and reduced with a
-    global aggregate, so only one row reaches the caller.
-    """
-    people = raw.select(F.explode(F.col(f"credits.{role}")).alias("p")).where(F.col("p.id") == F.lit(person_id))
-    return people.agg(F.min("p.name").alias("name"))
+
+def person_names(raw: DataFrame, people: dict[str, tuple[int, str]]) -> DataFrame:
+    """One row with a column per entry of ``people`` (name -> (person id,
+    role)): the name credited to that person.  One pass, combined map-side;
+    only one row reaches the caller."""
+    return raw.agg(*[credited_name(pid, role).alias(name) for name, (pid, role) in people.items()])
 
 
 def lookup_person(raw: DataFrame, person_id: int, role: str = "cast") -> str | None:
     """The name credited to ``person_id``, a single value for search defaults."""
-    return person_name(raw, person_id, role).first()["name"]
+    return person_names(raw, {"name": (person_id, role)}).first()["name"]
