@@ -86,13 +86,42 @@ def write_state(state: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> No
         state.withColumn("bucket", bucket_of(F.col("id"), buckets))
         .repartition("bucket")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("bucket")
         .parquet(path)
     )
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def with_bucket(updates: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    return updates.withColumn("bucket", bucket_of(F.col("id"), buckets))
+
+
+def touched_buckets(updates: DataFrame) -> list[int]:
+    """The buckets holding an id of ``updates`` (at most ``STATE_BUCKETS``)."""
+    return sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
+
+
+def current_versions(spark: SparkSession, path: str, touched: list[int], schema=None) -> DataFrame:
+    """The stored versions of the touched buckets, partitions pruned."""
+    return read_state(spark, path, schema).where(F.col("bucket").isin(touched))
+
+
+def rewrite_buckets(merged: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``merged``; other buckets keep their files."""
+    (
+        merged.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
 def merge_versions(
@@ -108,17 +137,27 @@ def merge_versions(
     and the rewrite never reads the files it replaces.  Returns the touched
     buckets.
     """
-    updates = newest_per_id(updates).withColumn("bucket", bucket_of(F.col("id"), buckets)).checkpoint()
-    touched = sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
+    updates = with_bucket(newest_per_id(updates), buckets).checkpoint()
+    touched = touched_buckets(updates)
     if not touched:
         return touched
-    current = read_state(spark, path).where(F.col("bucket").isin(touched))
-    merged = newest_per_id(current.unionByName(updates)).checkpoint()
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    current = current_versions(spark, path, touched, updates.schema)
+    rewrite_buckets(newest_per_id(current.unionByName(updates)).checkpoint(), path)
     return touched
+
+
+def changed_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates newer than the stored version of their id, beside that stored
+    version (``old_*`` columns, null for a new id)."""
+    old = current.select([F.col(c).alias(f"old_{c}") for c in current.columns])
+    joined = updates.join(old, updates["id"] == old["old_id"], "left")
+    return joined.where(F.col("old_id").isNull() | (_version_order() > _version_order("old_")))
+
+
+def _version_order(prefix: str = ""):
+    """Versions compare by fetch time, then source, then feed offset."""
+    return F.struct(
+        F.col(f"{prefix}fetched_at"),
+        F.col(f"{prefix}source"),
+        F.coalesce(F.col(f"{prefix}feed_offset"), F.lit(-1).cast("bigint")),
+    )
