@@ -58,7 +58,7 @@ def drop_unused(df: DataFrame, cols: Sequence[str] = UNUSED_FIELDS) -> DataFrame
 
 def join_names(df: DataFrame, cols: Sequence[str] = NAMED_LIST_FIELDS, sep: str = NAME_SEPARATOR) -> DataFrame:
     """Replace each list of named entries by its names joined with ``sep``."""
-    return df.withColumns({c: C.joined_names(F.col(c), sep) for c in _present(df, cols)})
+    return df.withColumns({c: F.expr(C.joined_names(c, sep)) for c in _present(df, cols)})
 
 
 def struct_name(df: DataFrame, col: str = "belongs_to_collection") -> DataFrame:
@@ -70,7 +70,7 @@ def struct_name(df: DataFrame, col: str = "belongs_to_collection") -> DataFrame:
 
 def parse_dates(df: DataFrame, cols: Sequence[str] = ("release_date",)) -> DataFrame:
     """Date text to dates; blank, impossible or other text gives null."""
-    return df.withColumns({c: C.release_date(F.col(c)) for c in _present(df, cols)})
+    return df.withColumns({c: F.expr(C.release_date(c)) for c in _present(df, cols)})
 
 
 def cast_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_FIELDS, key: str = "id") -> DataFrame:
@@ -78,34 +78,34 @@ def cast_numeric(df: DataFrame, cols: Sequence[str] = NUMERIC_FIELDS, key: str =
 
     Values that cannot be cast become null instead of failing.
     """
-    changes = {c: F.col(c).try_cast("double") for c in _present(df, cols)}
+    changes = {c: F.expr(C.as_double(c)) for c in _present(df, cols)}
     if key in df.columns:
-        changes[key] = F.col(key).try_cast("bigint")
+        changes[key] = F.expr(C.as_bigint(key))
     return df.withColumns(changes)
 
 
 def zero_to_null(df: DataFrame, cols: Sequence[str] = ZERO_MEANS_UNKNOWN) -> DataFrame:
     """Zero means unknown in these columns; negatives are kept."""
-    return df.withColumns({c: C.zero_as_null(F.col(c)) for c in _present(df, cols)})
+    return df.withColumns({c: F.expr(C.zero_as_null(C.ident(c))) for c in _present(df, cols)})
 
 
 def mask_unrated(df: DataFrame, score: str = "vote_average", count: str = "vote_count") -> DataFrame:
     """Null the score of films with zero votes; an unknown count keeps it."""
     if score not in df.columns or count not in df.columns:
         return df
-    return df.withColumn(score, C.rating_if_voted(F.col(score), F.col(count)))
+    return df.withColumn(score, F.expr(C.rating_if_voted(C.ident(score), C.ident(count))))
 
 
 def to_millions(df: DataFrame, cols: Sequence[str] = ("budget", "revenue")) -> DataFrame:
     """Add ``<col>_musd``: dollars over one million, unrounded."""
-    return df.withColumns({f"{c}_musd": C.millions(F.col(c)) for c in _present(df, cols)})
+    return df.withColumns({f"{c}_musd": F.expr(C.millions(C.ident(c))) for c in _present(df, cols)})
 
 
 def null_placeholders(
     df: DataFrame, cols: Sequence[str] = PLACEHOLDER_FIELDS, tokens: Sequence[str] = PLACEHOLDER_TEXTS
 ) -> DataFrame:
     """Null texts that are exactly one of ``tokens`` (case and blanks matter)."""
-    return df.withColumns({c: C.null_if_placeholder(F.col(c), tokens) for c in _present(df, cols)})
+    return df.withColumns({c: F.expr(C.null_if_placeholder(c, tokens)) for c in _present(df, cols)})
 
 
 def dedupe(df: DataFrame, keys: Sequence[str] = ("id",), order_by: Sequence[Column] | None = None) -> DataFrame:
@@ -136,22 +136,26 @@ def cast_members(df: DataFrame) -> DataFrame:
     """``cast``: cast names in billing order; ``cast_size``: their number."""
     if not _nested(df, "credits.cast"):
         return df
-    names = C.member_names(F.col("credits.cast"))
-    return df.withColumns({"cast": names, "cast_size": F.array_size(names)})
+    names = C.member_names("credits.cast")
+    return df.withColumns({"cast": F.expr(names), "cast_size": F.expr(f"array_size({names})")})
 
 
 def first_crew(df: DataFrame, job: str = DIRECTOR_JOB, name: str = "director") -> DataFrame:
     """``director``: the first crew entry whose job is exactly ``job``."""
     if not _nested(df, "credits.crew"):
         return df
-    return df.withColumn(name, C.first_name_with_job(F.col("credits.crew"), job))
+    return df.withColumn(name, F.expr(C.first_name_with_job("credits.crew", job)))
 
 
 def crew_size(df: DataFrame) -> DataFrame:
-    """``crew_size``: number of crew entries, not of distinct people."""
+    """``crew_size``: number of crew entries, not of distinct people.
+
+    Counted on the entries' ``job`` leaf, which has one element per entry,
+    so Parquet reads that leaf instead of every crew field.
+    """
     if not _nested(df, "credits.crew"):
         return df
-    return df.withColumn("crew_size", F.array_size(F.col("credits.crew")))
+    return df.withColumn("crew_size", F.expr(C.entry_count("credits.crew")))
 
 
 def select_existing(df: DataFrame, cols: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -159,29 +163,71 @@ def select_existing(df: DataFrame, cols: Sequence[str] = CLEAN_COLUMNS) -> DataF
     return df.select(*_present(df, cols))
 
 
+def _has_path(schema, path: str) -> bool:
+    dtype = schema
+    for part in path.split("."):
+        names = getattr(dtype, "fieldNames", lambda: [])()
+        if part not in names:
+            return False
+        dtype = dtype[part].dataType
+    return True
+
+
+def clean_expressions(schema) -> dict[str, str]:
+    """The clean columns that ``schema`` allows, as SQL expressions over raw
+    columns: every row-local step above, composed in their order."""
+    have = set(schema.fieldNames())
+    exprs: dict[str, str] = {}
+    if "id" in have:
+        exprs["id"] = C.as_bigint("id")
+    if "title" in have:
+        exprs["title"] = C.ident("title")
+    for c in PLACEHOLDER_FIELDS:
+        if c in have:
+            exprs[c] = C.null_if_placeholder(c, PLACEHOLDER_TEXTS)
+    if "release_date" in have:
+        exprs["release_date"] = C.release_date("release_date")
+    for c in NAMED_LIST_FIELDS:
+        if c in have:
+            exprs[c] = C.joined_names(c)
+    if "belongs_to_collection" in have:
+        exprs["belongs_to_collection"] = "belongs_to_collection.name"
+    if "original_language" in have:
+        exprs["original_language"] = C.ident("original_language")
+    for c in ("budget", "revenue"):
+        if c in have:
+            exprs[f"{c}_musd"] = C.millions(C.zero_as_null(C.as_double(c)))
+    if "runtime" in have:
+        exprs["runtime"] = C.zero_as_null(C.as_double("runtime"))
+    for c in ("popularity", "vote_count"):
+        if c in have:
+            exprs[c] = C.as_double(c)
+    if "vote_average" in have:
+        rating = C.as_double("vote_average")
+        exprs["vote_average"] = C.rating_if_voted(rating, C.as_double("vote_count")) if "vote_count" in have else rating
+    if _has_path(schema, "credits.cast"):
+        exprs["cast"] = C.member_names("credits.cast")
+        exprs["cast_size"] = f"array_size({C.member_names('credits.cast')})"
+    if _has_path(schema, "credits.crew"):
+        exprs["director"] = C.first_name_with_job("credits.crew", DIRECTOR_JOB)
+        exprs["crew_size"] = C.entry_count("credits.crew")
+    return {c: exprs[c] for c in CLEAN_COLUMNS if c in exprs}
+
+
 def row_local_clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every cleaning step that looks at one row only, in one projection.
 
     Besides the clean columns it keeps ``fetched_at`` and ``status`` for the
-    steps that compare or filter rows, and the ``keep`` columns.  These steps never raise, so running
-    them before de-duplication changes no result, and it shuffles compact
-    text instead of nested credits.
+    steps that compare or filter rows, and the ``keep`` columns.  These
+    steps never raise, so running them before de-duplication changes no
+    result, and it shuffles compact text instead of nested credits.  The
+    projection is built from one look at the schema, which keeps planning
+    cheap on the driver.
     """
-    df = drop_unused(raw)
-    df = cast_members(df)
-    df = first_crew(df)
-    df = crew_size(df)
-    df = df.drop("credits")
-    df = join_names(df)
-    df = struct_name(df)
-    df = parse_dates(df)
-    df = cast_numeric(df)
-    df = zero_to_null(df)
-    df = mask_unrated(df)
-    df = to_millions(df)
-    df = null_placeholders(df)
-    extra = [c for c in ("fetched_at", "status", *keep) if c in df.columns]
-    return df.select(*_present(df, CLEAN_COLUMNS), *extra)
+    schema = raw.schema
+    have = set(schema.fieldNames())
+    extra = [C.ident(c) for c in ("fetched_at", "status", *keep) if c in have]
+    return raw.selectExpr(*[f"{e} AS {C.ident(c)}" for c, e in clean_expressions(schema).items()], *extra)
 
 
 def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None) -> DataFrame:
@@ -194,12 +240,16 @@ def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None) -> D
     Empty input gives no rows with the same columns, without running a job.
     """
     df = row_local_clean(raw)
-    if "id" in df.columns:
+    cols = df.columns
+    if "id" in cols:
         df = df.where(F.col("id").isNotNull())
-    if "fetched_at" not in df.columns:
+    if "fetched_at" not in cols:
         # Without fetch times the survivor is fixed by a hash of the row.
-        order_by = (F.xxhash64(*[F.col(c) for c in df.columns]),)
+        order_by = (F.xxhash64(*[F.col(c) for c in cols]),)
     df = dedupe(df, ("id",), order_by)
-    df = require_fields(df)
-    df = keep_status(df)
-    return select_existing(df)
+    required = [c for c in ("id", "title") if c in cols]
+    if required:
+        df = df.where(" AND ".join(f"{c} IS NOT NULL" for c in required))
+    if "status" in cols:
+        df = df.where(F.col("status") == F.lit(RELEASED))
+    return df.select(*[c for c in CLEAN_COLUMNS if c in cols])

@@ -17,15 +17,20 @@ def _require(df: DataFrame, *cols: str) -> None:
 def with_profit(df: DataFrame) -> DataFrame:
     """``profit_musd`` = revenue - budget, null if either is unknown."""
     _require(df, "revenue_musd", "budget_musd")
-    return df.withColumn("profit_musd", C.profit(F.col("revenue_musd"), F.col("budget_musd")))
+    return df.withColumn("profit_musd", F.expr(C.profit("revenue_musd", "budget_musd")))
 
 
 def with_roi(df: DataFrame) -> DataFrame:
     """``roi`` = revenue / budget when budget > 0: a gross multiple."""
     _require(df, "revenue_musd", "budget_musd")
-    return df.withColumn("roi", C.gross_multiple(F.col("revenue_musd"), F.col("budget_musd")))
+    return df.withColumn("roi", F.expr(C.gross_multiple("revenue_musd", "budget_musd")))
 
 
 def with_kpis(df: DataFrame) -> DataFrame:
-    """The clean catalogue plus ``profit_musd`` and ``roi``."""
-    return with_roi(with_profit(df))
+    """The clean catalogue plus ``profit_musd`` and ``roi``, in one projection."""
+    _require(df, "revenue_musd", "budget_musd")
+    return df.selectExpr(
+        "*",
+        f"{C.profit('revenue_musd', 'budget_musd')} AS profit_musd",
+        f"{C.gross_multiple('revenue_musd', 'budget_musd')} AS roi",
+    )
