@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cinestat.operators.cleaning import row_local_clean
 from cinestat.schema import CLEAN_COLUMNS, RELEASED
+from cinestat.sources.staging import staged
 
 LANDED = 0
 FEED = 1
@@ -130,19 +131,18 @@ def merge_versions(
     """Merge ``updates`` (version rows) into the state at ``path``.
 
     New ids are inserted, newer versions replace older ones and the rest is
-    untouched.  Only the buckets holding an updated id are read and
-    rewritten; they are listed (at most ``buckets`` numbers) so the read is
-    pruned to those partitions.  The reduced updates and the merged buckets
-    are checkpointed to the shared folder: the updates are computed once,
-    and the rewrite never reads the files it replaces.  Returns the touched
-    buckets.
+    untouched.  The updates are reduced to one per id and staged once; only
+    the buckets holding an updated id (at most ``buckets`` numbers, listed so
+    the read is pruned to those partitions) are read, merged and rewritten
+    in place.  The rewrite reads the old files of those buckets before its
+    commit replaces them, so a lost executor only reruns tasks.  Returns the
+    touched buckets.
     """
-    updates = with_bucket(newest_per_id(updates), buckets).checkpoint()
-    touched = touched_buckets(updates)
-    if not touched:
-        return touched
-    current = current_versions(spark, path, touched, updates.schema)
-    rewrite_buckets(newest_per_id(current.unionByName(updates)).checkpoint(), path)
+    with staged(with_bucket(newest_per_id(updates), buckets), "updates") as reduced:
+        touched = touched_buckets(reduced)
+        if touched:
+            current = current_versions(spark, path, touched, reduced.schema)
+            rewrite_buckets(newest_per_id(current.unionByName(reduced)), path)
     return touched
 
 

@@ -45,3 +45,10 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

@@ -30,6 +30,7 @@ from cinestat.operators import upsert
 from cinestat.schema import FEED_SCHEMA
 from cinestat.sources import files, sinks
 from cinestat.sources.json_records import parse_records, quarantine
+from cinestat.sources.staging import staged
 from cinestat.streaming.totals import GroupTotals, add_up, contributions
 
 BATCH_PREFIX = "batch_id="
@@ -95,21 +96,24 @@ class CatalogSink:
         try:
             sinks.write_table(quarantine(batch), _batch_path(self.quarantine, batch_id))
             delivered = upsert.versions(parse_records(batch), upsert.FEED)
-            updates = upsert.with_bucket(upsert.newest_per_id(delivered), self.buckets).checkpoint()
-            touched = upsert.touched_buckets(updates)
-            has_state = files.is_complete(spark, self.state)
-            for spec in self.totals:
-                self._write_deltas(spark, spec, batch_id, updates, touched if has_state else None)
-            if not has_state:
-                upsert.write_state(updates.drop("bucket"), self.state, self.buckets)
-            elif touched:
-                current = upsert.current_versions(spark, self.state, touched, updates.schema)
-                upsert.rewrite_buckets(upsert.newest_per_id(current.unionByName(updates)).checkpoint(), self.state)
-            for spec in self.totals:
-                self._write_totals(spark, spec, batch_id, updates)
+            with staged(upsert.with_bucket(upsert.newest_per_id(delivered), self.buckets), "feed-updates") as updates:
+                self._apply(spark, batch_id, updates)
         finally:
             batch.unpersist()
 
+    def _apply(self, spark: SparkSession, batch_id: int, updates: DataFrame) -> None:
+        touched = upsert.touched_buckets(updates)
+        has_state = files.is_complete(spark, self.state)
+        for spec in self.totals:
+            self._write_deltas(spark, spec, batch_id, updates, touched if has_state else None)
+        if not has_state:
+            upsert.write_state(updates.drop("bucket"), self.state, self.buckets)
+        elif touched:
+            current = upsert.current_versions(spark, self.state, touched, updates.schema)
+            upsert.rewrite_buckets(upsert.newest_per_id(current.unionByName(updates)), self.state)
+        for spec in self.totals:
+            self._write_totals(spark, spec, batch_id, updates)
+
     def _delta_schema(self, spec: GroupTotals, updates: DataFrame) -> StructType:
         return add_up(contributions(updates, spec, 1), spec, drop_empty=False).schema
 
