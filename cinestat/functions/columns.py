@@ -45,6 +45,10 @@ def as_double(col: str) -> str:
     return f"try_cast({ident(col)} AS DOUBLE)"
 
 
+def double_of(expr: str) -> str:
+    return f"try_cast({expr} AS DOUBLE)"
+
+
 def as_bigint(col: str) -> str:
     return f"try_cast({ident(col)} AS BIGINT)"
 

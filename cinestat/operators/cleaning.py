@@ -194,11 +194,14 @@ def clean_expressions(schema) -> dict[str, str]:
         exprs["belongs_to_collection"] = "belongs_to_collection.name"
     if "original_language" in have:
         exprs["original_language"] = C.ident("original_language")
+    # Zero is tested on the raw value, before the cast: the result is the
+    # same, and a null-if around a cast would stop Parquet from pruning the
+    # nested fields of the whole scan.
     for c in ("budget", "revenue"):
         if c in have:
-            exprs[f"{c}_musd"] = C.millions(C.zero_as_null(C.as_double(c)))
+            exprs[f"{c}_musd"] = C.millions(C.double_of(C.zero_as_null(C.ident(c))))
     if "runtime" in have:
-        exprs["runtime"] = C.zero_as_null(C.as_double("runtime"))
+        exprs["runtime"] = C.double_of(C.zero_as_null(C.ident("runtime")))
     for c in ("popularity", "vote_count"):
         if c in have:
             exprs[c] = C.as_double(c)

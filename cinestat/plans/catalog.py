@@ -158,12 +158,16 @@ def top_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 # Searches.
 
 
-def default_actor(spark: SparkSession, data_dir: str) -> str | None:
-    return search.lookup_person(_records(spark, data_dir), DEFAULT_ACTOR_ID, "cast")
+def default_people(spark: SparkSession, data_dir: str) -> tuple[str | None, str | None]:
+    """The default search actor and director, looked up in one pass."""
+    row = search.person_names(
+        _records(spark, data_dir), {"actor": (DEFAULT_ACTOR_ID, "cast"), "director": (DEFAULT_DIRECTOR_ID, "crew")}
+    ).first()
+    return row["actor"], row["director"]
 
 
-def default_director(spark: SparkSession, data_dir: str) -> str | None:
-    return search.lookup_person(_records(spark, data_dir), DEFAULT_DIRECTOR_ID, "crew")
+def default_actor(spark: SparkSession, data_dir: str) -> str | None:
+    return search.lookup_person(_records(spark, data_dir), DEFAULT_ACTOR_ID, "cast")
 
 
 def search_actor_genres(spark: SparkSession, data_dir: str, actor: str | None = None, genres=DEFAULT_GENRES) -> DataFrame:
@@ -175,10 +179,10 @@ def search_actor_genres(spark: SparkSession, data_dir: str, actor: str | None =
 def search_actor_director(
     spark: SparkSession, data_dir: str, actor: str | None = None, director: str | None = None
 ) -> DataFrame:
-    if actor is None:
-        actor = default_actor(spark, data_dir)
-    if director is None:
-        director = default_director(spark, data_dir)
+    if actor is None or director is None:
+        found_actor, found_director = default_people(spark, data_dir)
+        actor = found_actor if actor is None else actor
+        director = found_director if director is None else director
     return search.search_by_director(kpis(spark, data_dir), actor, director)
 
 
