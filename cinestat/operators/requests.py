@@ -23,10 +23,15 @@ def select_requested(raw: DataFrame, requests: DataFrame, col: str = "film_id")
 
 def request_coverage(requests: DataFrame, raw: DataFrame, col: str = "film_id") -> DataFrame:
     """``film_id, found``: each distinct requested id and whether any landed
-    record has it.  Ids 0 and negatives are treated like any other."""
-    landed = raw.where(F.col("id").isNotNull()).select("id").distinct().withColumn("_found", F.lit(True))
-    return (
-        requested_ids(requests, col)
-        .join(landed, "id", "left")
-        .select(F.col("id").alias("film_id"), F.coalesce(F.col("_found"), F.lit(False)).alias("found"))
+    record has it.  Ids 0 and negatives are treated like any other.
+
+    Landed ids are first semi-joined with the request list, so only records
+    of requested films survive the scan; both joins then have a side no
+    larger than the request list, which adaptive execution broadcasts when
+    its measured size allows.
+    """
+    wanted = requested_ids(requests, col)
+    found = raw.select("id").join(wanted, "id", "left_semi").distinct().withColumn("_found", F.lit(True))
+    return wanted.join(found, "id", "left").select(
+        F.col("id").alias("film_id"), F.coalesce(F.col("_found"), F.lit(False)).alias("found")
     )

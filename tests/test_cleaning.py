@@ -140,3 +140,17 @@ def test_empty_input_gives_empty_catalogue(spark):
 def test_steps_skip_absent_columns(spark):
     partial = frame(spark, catalogue_rows()).select("id", "fetched_at", "title", "status")
     assert cleaning.clean_catalog(partial).columns == ["id", "title"]
+
+
+def test_hot_film_with_a_third_of_the_rows(spark):
+    hot = [film(42, f"Hot v{i}", popularity=float(i), fetched=i, status="Released" if i % 3 else "Post Production")
+           for i in range(1, 1200)]
+    rest = [film(1000 + i, f"Film {i}", fetched=i % 7) for i in range(2400)]
+    repeats = [film(1000 + i, f"Film {i}", fetched=i % 7) for i in range(0, 2400, 50)]
+    raw = frame(spark, hot + rest + repeats).repartition(8)
+    clean = {r["id"]: r for r in cleaning.clean_catalog(raw).collect()}
+    assert len(clean) == 2401
+    assert clean[42]["title"] == "Hot v1199" and clean[42]["popularity"] == 1199.0
+    rejected = rejected_records(raw).collect()
+    assert len(clean) + len(rejected) == len(hot) + len(rest) + len(repeats)
+    assert sum(r["reason"] == "repeat" for r in rejected) == len(repeats)
