@@ -113,6 +113,25 @@ def roi_by_genre(df: DataFrame) -> DataFrame:
     )
 
 
+def genre_performance(df: DataFrame) -> DataFrame:
+    """Per genre label: film count, budget and revenue totals, mean revenue,
+    mean rating and mean ROI, each film counting fully in each of its
+    genres; by total revenue, then genre."""
+    labelled = explode_labels(df, keep=("budget_musd", "revenue_musd", "vote_average", "roi"))
+    return (
+        labelled.groupBy("genre")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.sum("budget_musd").alias("total_budget"),
+            F.sum("revenue_musd").alias("total_revenue"),
+            F.avg("revenue_musd").alias("avg_revenue"),
+            F.avg("vote_average").alias("avg_rating"),
+            F.avg("roi").alias("avg_roi"),
+        )
+        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("genre").asc())
+    )
+
+
 def franchise_chart(df: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` franchises with the highest total revenue, with mean rating."""
     return franchise_performance(df).limit(n).select("belongs_to_collection", "total_revenue", "avg_rating")

@@ -35,3 +35,27 @@ def request_coverage(requests: DataFrame, raw: DataFrame, col: str = "film_id")
     return wanted.join(found, "id", "left").select(
         F.col("id").alias("film_id"), F.coalesce(F.col("_found"), F.lit(False)).alias("found")
     )
+
+
+def list_coverage(requests: DataFrame, raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per fetch list: distinct requested ids, how many have a landed record
+    and how many a clean catalogue row; by list name.
+
+    ``clean`` is the catalogue (it may be built from the requested records
+    only).  Every join has a side no larger than the request list.
+    """
+    asked = requests.where(F.col("film_id").isNotNull()).select("list_name", F.col("film_id").alias("id")).distinct()
+    wanted = asked.select("id").distinct()
+    landed = raw.select("id").join(wanted, "id", "left_semi").distinct().withColumn("_landed", F.lit(1))
+    listed = clean.select("id").join(wanted, "id", "left_semi").withColumn("_clean", F.lit(1))
+    return (
+        asked.join(landed, "id", "left")
+        .join(listed, "id", "left")
+        .groupBy("list_name")
+        .agg(
+            F.count(F.lit(1)).alias("requested_ids"),
+            F.count("_landed").alias("found_ids"),
+            F.count("_clean").alias("catalog_ids"),
+        )
+        .orderBy("list_name")
+    )

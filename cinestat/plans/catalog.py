@@ -244,6 +244,10 @@ def popularity_rating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.popularity_rating_points(kpis(spark, data_dir))
 
 
+def genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.genre_performance(kpis(spark, data_dir))
+
+
 def franchise_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.franchise_chart(kpis(spark, data_dir))
 

@@ -257,3 +257,12 @@ YEARLY_REVENUE_SQL = (
     + """SELECT CAST(year(release_date) AS INTEGER) AS year, coalesce(sum(revenue_musd), 0.0) AS revenue_musd
 FROM clean WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
 )
+
+GENRE_PERFORMANCE_SQL = (
+    CATALOG_CTES
+    + """SELECT genre, CAST(count(*) AS BIGINT) AS movie_count, sum(budget_musd) AS total_budget,
+  sum(revenue_musd) AS total_revenue, avg(revenue_musd) AS avg_revenue,
+  avg(vote_average) AS avg_rating, avg(roi) AS avg_roi
+FROM (SELECT *, unnest(string_split(genres, ' | ')) AS genre FROM kpi)
+WHERE genre <> '' GROUP BY genre ORDER BY total_revenue DESC NULLS LAST, genre"""
+)

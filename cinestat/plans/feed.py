@@ -48,6 +48,14 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_coverage(read_requests(spark, data_dir), read_records(spark, data_dir))
 
 
+def request_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch list: requested ids, and how many landed and are catalogued."""
+    reqs = read_requests(spark, data_dir)
+    raw = read_records(spark, data_dir)
+    clean = clean_catalog(requests.select_requested(raw, reqs))
+    return requests.list_coverage(reqs, raw, clean)
+
+
 def requested_catalog_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Clean catalogue rows of the requested films, written as the clean table.
 

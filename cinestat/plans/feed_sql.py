@@ -28,3 +28,12 @@ SELECT id, fetched_at,
   END AS reason
 FROM ranked
 WHERE id IS NULL OR fetched_at < newest OR copy > 1 OR title IS NULL OR status IS DISTINCT FROM 'Released'"""
+
+REQUEST_LIST_COVERAGE_SQL = (
+    CATALOG_CTES
+    + """SELECT list_name, CAST(count(*) AS BIGINT) AS requested_ids,
+  CAST(count(*) FILTER (WHERE film_id IN (SELECT id FROM film_records WHERE id IS NOT NULL)) AS BIGINT) AS found_ids,
+  CAST(count(*) FILTER (WHERE film_id IN (SELECT id FROM clean)) AS BIGINT) AS catalog_ids
+FROM (SELECT DISTINCT list_name, film_id FROM film_requests WHERE film_id IS NOT NULL)
+GROUP BY list_name ORDER BY list_name"""
+)

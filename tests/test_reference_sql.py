@@ -24,6 +24,8 @@ ORDERED = {
     "franchise_chart",
     "roi_by_genre",
     "yearly_revenue",
+    "genre_performance",
+    "request_list_coverage",
 }
 
 
