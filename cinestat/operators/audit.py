@@ -59,17 +59,21 @@ def late_versions(versions: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     two-level scan so that a film with a large share of the deliveries is
     split: offsets are cut into chunks of ``chunk_rows``, each (id, chunk)
     runs its own window, and the maximum of the earlier chunks of the id is
-    carried in from a table with one row per (id, chunk).
+    carried in from a table with one row per (id, chunk).  The deliveries
+    are read and shuffled once; both levels come from that one partitioning.
     """
     rows = versions.select("feed_offset", "id", "fetched_at").withColumn(
         "_chunk", F.floor(F.col("feed_offset") / F.lit(chunk_rows))
     )
-    before = Window.partitionBy("id", "_chunk").orderBy("feed_offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_local", F.max("fetched_at").over(before))
+    chunk = Window.partitionBy("id", "_chunk")
+    before = chunk.orderBy("feed_offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumns(
+        {"_local": F.max("fetched_at").over(before), "_chunk_max": F.max("fetched_at").over(chunk)}
+    )
     earlier_chunks = Window.partitionBy("id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy("id", "_chunk")
-        .agg(F.max("fetched_at").alias("_chunk_max"))
+        local.groupBy("id", "_chunk")
+        .agg(F.max("_chunk_max").alias("_chunk_max"))
         .select("id", "_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_carried"))
     )
     newer = F.greatest(F.col("_local"), F.col("_carried"))

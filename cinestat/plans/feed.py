@@ -12,6 +12,7 @@ from cinestat.operators.cleaning import clean_catalog
 from cinestat.session import output_dir
 from cinestat.sources import sinks
 from cinestat.sources.json_records import feed_versions, quarantine
+from cinestat.sources.staging import stage
 from cinestat.sources.tables import read_feed, read_records, read_requests
 
 
@@ -24,8 +25,14 @@ def feed_quarantine(spark: SparkSession, data_dir: str, path: str | None = None)
 
 
 def late_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries that arrived after a newer fetch of the same film."""
-    return audit.late_versions(feed_versions(read_feed(spark, data_dir)))
+    """Deliveries that arrived after a newer fetch of the same film.
+
+    The bodies are parsed once and the narrow (offset, id, fetch time) rows
+    staged in the shared folder, so the two levels of the running maximum
+    read them without parsing the JSON twice.
+    """
+    parsed = feed_versions(read_feed(spark, data_dir)).select("feed_offset", "id", "fetched_at")
+    return audit.late_versions(stage(parsed, "feed-versions"))
 
 
 def rejected_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
