@@ -33,6 +33,20 @@ def parse_records(
     )
 
 
+def parse_with_reason(feed: DataFrame, body: str = "body") -> DataFrame:
+    """Every delivery parsed once: ``feed_offset, film_id, fetched_at``,
+    ``reason`` (null for a usable record, else as in ``quarantine``) and the
+    record's fields (null unless the body is one JSON object)."""
+    keep = ("feed_offset", "film_id", "fetched_at")
+    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_record"))
+    record_id = F.col("_record.id")
+    return parsed.select(
+        *keep,
+        rejection_reason(F.col("_body"), record_id).alias("reason"),
+        F.when(is_one_object(F.col("_body"), record_id), F.col("_record")).alias("_record"),
+    ).select(*keep, "reason", *[F.col(f"_record.{name}").alias(name) for name in RECORD_SCHEMA.fieldNames()])
+
+
 def quarantine(feed: DataFrame, body: str = "body") -> DataFrame:
     """Deliveries whose body yields no usable film record, with the reason.
 

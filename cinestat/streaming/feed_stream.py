@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from cinestat.operators import upsert
 from cinestat.schema import FEED_SCHEMA
 from cinestat.sources import files, sinks
-from cinestat.sources.json_records import parse_records, quarantine
+from cinestat.sources.json_records import parse_records, parse_with_reason
 from cinestat.sources.staging import staged
 from cinestat.streaming.totals import GroupTotals, add_up, contributions
 
@@ -92,14 +92,15 @@ class CatalogSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        parsed = parse_with_reason(batch).persist()
         try:
-            sinks.write_table(quarantine(batch), _batch_path(self.quarantine, batch_id))
-            delivered = upsert.versions(parse_records(batch), upsert.FEED)
+            rejected = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "film_id", "fetched_at", "reason")
+            sinks.write_table(rejected, _batch_path(self.quarantine, batch_id))
+            delivered = upsert.versions(parsed.where(F.col("reason").isNull()), upsert.FEED)
             with staged(upsert.with_bucket(upsert.newest_per_id(delivered), self.buckets), "feed-updates") as updates:
                 self._apply(spark, batch_id, updates)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def _apply(self, spark: SparkSession, batch_id: int, updates: DataFrame) -> None:
         touched = upsert.touched_buckets(updates)

@@ -148,3 +148,15 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path, feed_dir):
     changed = {name for name in before if before[name] != after.get(name)}
     assert changed == {f"bucket={touched[0]}"}
     assert upsert.read_state(spark, path).count() == upsert.newest_per_id(landed).count()
+
+
+def test_single_parse_agrees_with_quarantine_and_ingest(spark, feed_dir):
+    from cinestat.sources.json_records import parse_with_reason
+
+    feed = read_feed(spark, feed_dir)
+    both = {r["feed_offset"]: (r["reason"], r["id"], r["title"]) for r in parse_with_reason(feed).collect()}
+    reasons = {r["feed_offset"]: r["reason"] for r in quarantine(feed).collect()}
+    ingested = {r["feed_offset"]: (r["id"], r["title"]) for r in parse_records(feed).collect()}
+    assert {k: v[0] for k, v in both.items() if v[0] is not None} == reasons
+    assert {k: v[1:] for k, v in both.items()} == ingested
+    assert all((reason is None) == (record_id is not None) for reason, record_id, _ in both.values())
