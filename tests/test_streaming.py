@@ -1,6 +1,7 @@
 """Streaming jobs: restarts lose and repeat nothing, a replayed batch
 changes nothing, and the final state equals the batch computation."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -59,8 +60,7 @@ def test_catalog_stream_survives_restarts(spark, feed_dir, tmp_path):
 
 
 def parse_ok(body):
-    import json
-
+    """Whether a body is one JSON object with an integer id."""
     if body is None or not body.strip():
         return False
     try:
