@@ -19,7 +19,7 @@ from cinestat.sources.tables import read_feed, read_records, read_requests
 def feed_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Deliveries whose body yields no usable film record, written to their
     own table and read back."""
-    path = path or os.path.join(output_dir(spark, "feed_quarantine"), "quarantine")
+    path = path or os.path.join(output_dir(spark, "feed_quarantine", data_dir), "quarantine")
     sinks.write_table(quarantine(read_feed(spark, data_dir)), path)
     return sinks.read_back(spark, path)
 
@@ -38,7 +38,7 @@ def late_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every landed record cleaning drops, with the rule that dropped it,
     written to its own table and read back."""
-    path = path or os.path.join(output_dir(spark, "rejected_records"), "rejected")
+    path = path or os.path.join(output_dir(spark, "rejected_records", data_dir), "rejected")
     raw = read_records(spark, data_dir).select("id", "fetched_at", "title", "status")
     sinks.write_table(audit.rejected_records(raw), path)
     return sinks.read_back(spark, path)
@@ -72,7 +72,7 @@ def requested_catalog_refresh(spark: SparkSession, data_dir: str, path: str | No
     found and missing id counts are written beside the table, in
     ``coverage``.
     """
-    root = path or output_dir(spark, "requested_catalog_refresh")
+    root = path or output_dir(spark, "requested_catalog_refresh", data_dir)
     reqs = read_requests(spark, data_dir)
     raw = read_records(spark, data_dir)
     refreshed = clean_catalog(requests.select_requested(raw, reqs))

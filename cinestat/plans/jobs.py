@@ -83,7 +83,7 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
 
 def catalog_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch run over the landed records of ``data_dir``."""
-    return run_pipeline(spark, read_records(spark, data_dir), out_dir or output_dir(spark, "catalog_batch_run"))
+    return run_pipeline(spark, read_records(spark, data_dir), out_dir or output_dir(spark, "catalog_batch_run", data_dir))
 
 
 def report(kpis: DataFrame, actor: str | None, director: str | None, genres=DEFAULT_GENRES) -> dict[str, DataFrame]:
@@ -137,7 +137,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_merge_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the catalogue state from the landed records, merge the feed's
     versions into it in place, and return the resulting catalogue."""
-    state_path = os.path.join(path or output_dir(spark, "catalog_merge_upsert"), "state")
+    state_path = os.path.join(path or output_dir(spark, "catalog_merge_upsert", data_dir), "state")
     landed = upsert.versions(read_records(spark, data_dir), upsert.LANDED)
     upsert.write_state(upsert.newest_per_id(landed), state_path)
     delivered = upsert.versions(parse_records(read_feed(spark, data_dir)), upsert.FEED)

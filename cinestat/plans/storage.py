@@ -26,14 +26,14 @@ def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_parquet_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the landed records as a Parquet snapshot and read it back."""
-    path = path or os.path.join(output_dir(spark, "raw_snapshot"), "raw")
+    path = path or os.path.join(output_dir(spark, "raw_snapshot", data_dir), "raw")
     sinks.write_table(read_records(spark, data_dir), path)
     return sinks.read_back(spark, path)
 
 
 def clean_parquet_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the clean catalogue as Parquet and read it back."""
-    path = path or os.path.join(output_dir(spark, "clean_table"), "clean")
+    path = path or os.path.join(output_dir(spark, "clean_table", data_dir), "clean")
     sinks.write_table(clean(spark, data_dir), path)
     return sinks.read_back(spark, path)
 
@@ -45,7 +45,7 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_preview(spark: SparkSession, data_dir: str, path: str | None = None, n: int = 100) -> DataFrame:
     """Write the first ``n`` clean films by id as one CSV file; return them."""
-    path = path or os.path.join(output_dir(spark, "preview"), "preview")
+    path = path or os.path.join(output_dir(spark, "preview", data_dir), "preview")
     rows = export.preview_rows(clean(spark, data_dir), n)
     sinks.write_csv_file(rows, path)
     return rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -50,10 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """The folder under the shared folder where ``job`` keeps its output.
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the shared folder where ``job`` keeps its output
+    for the input folder ``data_dir``.
 
-    The path is stable within an application, so a rerun replaces the
-    previous output, as the jobs promise.
+    The path is stable within an application, so a rerun on the same input
+    replaces the previous output (or, for a stream, resumes from its
+    checkpoint), while runs on different inputs never share a folder.
     """
-    return os.path.join(shared_dir(spark), "cinestat", job)
+    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "cinestat", job, key)

@@ -25,7 +25,7 @@ def feed_raw_append_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append every feed delivery, parsed, to a raw table; return the table."""
-    root = root or output_dir(spark, "feed_raw_append_stream")
+    root = root or output_dir(spark, "feed_raw_append_stream", data_dir)
     table = os.path.join(root, "raw")
     append_raw(spark, table_path(data_dir, FEED), table, os.path.join(root, "checkpoint"), max_files_per_trigger)
     return spark.read.parquet(table)
@@ -46,7 +46,7 @@ def feed_ingest_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert every feed delivery into the catalogue; return the catalogue."""
-    root = root or output_dir(spark, "feed_ingest_stream")
+    root = root or output_dir(spark, "feed_ingest_stream", data_dir)
     sink = _run_catalog(spark, data_dir, root, (), max_files_per_trigger)
     catalog = sink.catalog(spark)
     return catalog if catalog is not None else _empty_catalog(spark)
@@ -65,7 +65,7 @@ def franchise_totals_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Franchise totals kept current while the feed streams in."""
-    root = root or output_dir(spark, "franchise_totals_stream")
+    root = root or output_dir(spark, "franchise_totals_stream", data_dir)
     return _totals_query(spark, data_dir, root, totals.FRANCHISES, totals.franchise_view, max_files_per_trigger)
 
 
@@ -73,5 +73,5 @@ def yearly_revenue_stream(
     spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Revenue per release year kept current while the feed streams in."""
-    root = root or output_dir(spark, "yearly_revenue_stream")
+    root = root or output_dir(spark, "yearly_revenue_stream", data_dir)
     return _totals_query(spark, data_dir, root, totals.YEARS, totals.yearly_view, max_files_per_trigger)

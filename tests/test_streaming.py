@@ -94,3 +94,12 @@ def test_raw_append_is_exactly_once(spark, feed_dir, tmp_path):
     got = spark.read.parquet(table)
     expected = parse_records(read_feed(spark, feed_dir))
     assert diff(spark_rows(got), spark_rows(expected)) is None
+
+
+def test_stream_queries_keep_inputs_apart(spark, data_root):
+    from cinestat.streaming import jobs
+
+    small, larger = f"{data_root}/sf0.001", f"{data_root}/sf0.01"
+    for data_dir in (small, larger, small):
+        got = jobs.feed_ingest_stream(spark, data_dir)
+        assert diff(spark_rows(got), spark_rows(_expected_catalog(spark, data_dir))) is None
