@@ -46,6 +46,4 @@ def flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_preview(spark: SparkSession, data_dir: str, path: str | None = None, n: int = 100) -> DataFrame:
     """Write the first ``n`` clean films by id as one CSV file; return them."""
     path = path or os.path.join(output_dir(spark, "preview", data_dir), "preview")
-    rows = export.preview_rows(clean(spark, data_dir), n)
-    sinks.write_csv_file(rows, path)
-    return rows
+    return sinks.write_preview(clean(spark, data_dir), path, n)

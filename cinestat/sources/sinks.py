@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinestat.operators.export import preview_rows
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there.
@@ -38,3 +40,11 @@ def write_csv_file(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+def write_preview(df: DataFrame, path: str, n: int = 100, key: str = "id") -> DataFrame:
+    """Write the ``n`` rows of ``df`` with the smallest ``key``, arrays
+    flattened, as one CSV file with a header; return those rows."""
+    rows = preview_rows(df, n, key)
+    write_csv_file(rows, path)
+    return rows

@@ -139,13 +139,24 @@ class CatalogSink:
 
     def _write_totals(self, spark, spec, batch_id, updates) -> None:
         schema = self._delta_schema(spec, updates)
-        earlier = [b for b in _complete_batches(spark, self._snapshots(spec)) if b < batch_id]
         parts = spark.read.schema(schema).parquet(_batch_path(self._deltas(spec), batch_id))
-        if earlier:
-            previous = spark.read.schema(schema).parquet(_batch_path(self._snapshots(spec), earlier[-1]))
-            parts = previous.unionByName(parts)
+        previous = self._previous_snapshot(spark, spec, batch_id)
+        if previous is not None:
+            parts = spark.read.schema(schema).parquet(previous).unionByName(parts)
         sinks.write_table(add_up(parts, spec, drop_empty=True).coalesce(1), _batch_path(self._snapshots(spec), batch_id))
 
+    def _previous_snapshot(self, spark: SparkSession, spec: GroupTotals, batch_id: int) -> str | None:
+        """The latest complete totals snapshot before ``batch_id``.
+
+        Executed micro-batches have consecutive ids, so this is normally the
+        first folder probed; no listing grows with the stream's age.
+        """
+        for earlier in range(batch_id - 1, -1, -1):
+            path = _batch_path(self._snapshots(spec), earlier)
+            if files.is_complete(spark, path):
+                return path
+        return None
+
     def catalog(self, spark: SparkSession) -> DataFrame:
         """The catalogue as of the last processed batch."""
         if not files.is_complete(spark, self.state):
