@@ -4,7 +4,6 @@ measures, rankings, searches, summaries and chart datasets."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinestat.operators import charts, cleaning, measures, ranking, search, summaries
 from cinestat.sources.tables import read_records
