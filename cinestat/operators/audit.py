@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinestat.operators.quantile import lower_median
 from cinestat.schema import RELEASED
 
 # Why a landed record does not become a catalogue row, in the order the
@@ -82,3 +83,25 @@ def late_versions(versions: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
         .select("feed_offset", "id", "fetched_at", newer.alias("newer_fetched_at"))
         .where(F.col("newer_fetched_at") > F.col("fetched_at"))
     )
+
+
+def arrival_lag(feed: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: ``deliveries``, and the exact lower median and
+    the maximum of the hours between fetch and arrival; by day.
+
+    The median is the distributed exact lower median, so a day holding a
+    large share of the deliveries is never sorted in one task.
+    """
+    lags = feed.select(
+        F.to_date(F.col("received_at")).alias("day"),
+        ((F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)).alias("lag_hours"),
+    )
+    stats = lags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.max("lag_hours").alias("max_lag_hours")
+    )
+    medians = lower_median(lags, "day", "lag_hours").withColumnRenamed("median", "median_lag_hours")
+    return (
+        stats.join(medians, "day", "left")
+        .select("day", "deliveries", "median_lag_hours", "max_lag_hours")
+        .orderBy("day")
+    )

@@ -35,6 +35,11 @@ def late_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_versions(stage(parsed, "feed-versions"))
 
 
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival: deliveries and hours from fetch to arrival."""
+    return audit.arrival_lag(read_feed(spark, data_dir))
+
+
 def rejected_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every landed record cleaning drops, with the rule that dropped it,
     written to its own table and read back."""

@@ -37,3 +37,8 @@ REQUEST_LIST_COVERAGE_SQL = (
 FROM (SELECT DISTINCT list_name, film_id FROM film_requests WHERE film_id IS NOT NULL)
 GROUP BY list_name ORDER BY list_name"""
 )
+
+FEED_ARRIVAL_LAG_SQL = """SELECT CAST(received_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS deliveries,
+  quantile_disc(lag_hours, 0.5) AS median_lag_hours, max(lag_hours) AS max_lag_hours
+FROM (SELECT received_at, (epoch_us(received_at) - epoch_us(fetched_at)) / 3600000000.0 AS lag_hours FROM film_feed)
+GROUP BY 1 ORDER BY 1"""

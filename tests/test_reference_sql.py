@@ -26,6 +26,7 @@ ORDERED = {
     "yearly_revenue",
     "genre_performance",
     "request_list_coverage",
+    "feed_arrival_lag",
 }
 
 
