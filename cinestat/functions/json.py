@@ -53,3 +53,12 @@ def rejection_reason(body: Column, parsed_id: Column) -> Column:
         .when(~is_one_object(body, parsed_id), F.lit(MALFORMED))
         .when(parsed_id.isNull(), F.lit(NO_ID))
     )
+
+
+def present(value: Column) -> Column:
+    """Generator: one row holding ``value`` when it is not null, none when it
+    is.  Used instead of a filter on an expensive expression: the optimizer
+    pushes a filter below the projection that computes its column, so the
+    expression (a JSON parse, say) would run twice; a generator is not
+    crossed, and the expression runs once."""
+    return F.explode(F.array_compact(F.array(value)))

@@ -17,7 +17,7 @@ from cinestat.plans.catalog import DEFAULT_ACTOR_ID, DEFAULT_DIRECTOR_ID, DEFAUL
 from cinestat.plans.parallel import run_all
 from cinestat.session import output_dir
 from cinestat.sources import sinks
-from cinestat.sources.json_records import parse_records
+from cinestat.sources.json_records import feed_versions
 from cinestat.sources.tables import read_feed, read_records
 
 # The result tables a batch run writes, each computed from the stored clean
@@ -140,6 +140,6 @@ def catalog_merge_upsert(spark: SparkSession, data_dir: str, path: str | None =
     state_path = os.path.join(path or output_dir(spark, "catalog_merge_upsert", data_dir), "state")
     landed = upsert.versions(read_records(spark, data_dir), upsert.LANDED)
     upsert.write_state(upsert.newest_per_id(landed), state_path)
-    delivered = upsert.versions(parse_records(read_feed(spark, data_dir)), upsert.FEED)
+    delivered = upsert.versions(feed_versions(read_feed(spark, data_dir)), upsert.FEED)
     upsert.merge_versions(spark, state_path, delivered)
     return upsert.catalog_of(upsert.read_state(spark, state_path))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestat.functions.json import is_one_object, parse_body, rejection_reason
+from cinestat.functions.json import is_one_object, parse_body, present, rejection_reason
 from cinestat.schema import RECORD_SCHEMA
 
 FEED_KEYS = ("feed_offset", "fetched_at")
@@ -52,17 +52,22 @@ def quarantine(feed: DataFrame, body: str = "body") -> DataFrame:
 
     'empty' for a null or blank body, 'malformed' when it is not exactly one
     complete JSON object, 'no_id' when the object's id is absent, null or not
-    an integer.  An object with an integer id is never listed.
+    an integer.  An object with an integer id is never listed.  Each body is
+    parsed once.
     """
-    parsed_id = parse_body(F.col(body)).getField("id")
-    return (
-        feed.select("feed_offset", "film_id", "fetched_at", rejection_reason(F.col(body), parsed_id).alias("reason"))
-        .where(F.col("reason").isNotNull())
+    parsed = feed.select("feed_offset", "film_id", "fetched_at", F.col(body).alias("_body"),
+                         parse_body(F.col(body)).getField("id").alias("_id"))
+    return parsed.select(
+        "feed_offset", "film_id", "fetched_at", present(rejection_reason(F.col("_body"), F.col("_id"))).alias("reason")
     )
 
 
-def feed_versions(feed: DataFrame) -> DataFrame:
-    """Parsed deliveries that carry a film id, with their feed offset."""
-    return parse_records(feed).where(F.col("id").isNotNull())
-
-
+def feed_versions(feed: DataFrame, keep: Sequence[str] = FEED_KEYS, body: str = "body", schema=RECORD_SCHEMA) -> DataFrame:
+    """Parsed deliveries that carry a film id: the ``keep`` columns, then the
+    record's fields.  Each body is parsed once."""
+    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body), schema).alias("_record"))
+    record_id = F.col("_record.id")
+    usable = is_one_object(F.col("_body"), record_id) & record_id.isNotNull()
+    return parsed.select(*keep, present(F.when(usable, F.col("_record"))).alias("_record")).select(
+        *keep, *[F.col(f"_record.{name}").alias(name) for name in schema.fieldNames()]
+    )

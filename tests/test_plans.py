@@ -65,3 +65,15 @@ def test_summaries_aggregate_map_side(spark, sf001):
 def test_semi_join_keeps_records_unmultiplied(spark, sf001):
     text = plan_text(feed.requested_records(spark, sf001))
     assert "LeftSemi" in text
+
+
+def test_feed_bodies_are_parsed_once(spark, sf001):
+    from cinestat.operators import upsert
+    from cinestat.sources.json_records import feed_versions, quarantine
+    from cinestat.sources.tables import read_feed
+
+    feed = read_feed(spark, sf001)
+    for df in (quarantine(feed), upsert.versions(feed_versions(feed), upsert.FEED)):
+        text = plan_text(df)
+        # One parse with the record schema, one generic parse only for bodies without an id.
+        assert text.count("from_json") == 2
