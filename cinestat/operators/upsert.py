@@ -114,11 +114,25 @@ def current_versions(spark: SparkSession, path: str, touched: list[int], schema=
     return read_state(spark, path, schema).where(F.col("bucket").isin(touched))
 
 
-def rewrite_buckets(merged: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``merged``; other buckets keep their files."""
+def merge_buckets(current: DataFrame, updates: DataFrame, path: str) -> None:
+    """Merge stored versions and updates of the same buckets and write the
+    touched buckets back, with a single shuffle.
+
+    The bucket is a function of the id, so one exchange on the bucket both
+    groups each id for the newest-version window and gives every bucket one
+    writer task (one file per bucket).  A merged pair holds at most two
+    versions per id, so no map-side reduction is lost.
+    """
+    window = Window.partitionBy("bucket", "id").orderBy(*newest_first())
+    merged = (
+        current.unionByName(updates)
+        .repartition("bucket")
+        .withColumn("_rank", F.row_number().over(window))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
     (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
@@ -141,8 +155,7 @@ def merge_versions(
     with staged(with_bucket(newest_per_id(updates), buckets), "updates") as reduced:
         touched = touched_buckets(reduced)
         if touched:
-            current = current_versions(spark, path, touched, reduced.schema)
-            rewrite_buckets(newest_per_id(current.unionByName(reduced)), path)
+            merge_buckets(current_versions(spark, path, touched, reduced.schema), reduced, path)
     return touched
 
 

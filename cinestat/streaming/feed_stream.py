@@ -111,7 +111,7 @@ class CatalogSink:
             upsert.write_state(updates.drop("bucket"), self.state, self.buckets)
         elif touched:
             current = upsert.current_versions(spark, self.state, touched, updates.schema)
-            upsert.rewrite_buckets(upsert.newest_per_id(current.unionByName(updates)), self.state)
+            upsert.merge_buckets(current, updates, self.state)
         for spec in self.totals:
             self._write_totals(spark, spec, batch_id, updates)
 

@@ -160,3 +160,23 @@ def test_single_parse_agrees_with_quarantine_and_ingest(spark, feed_dir):
     assert {k: v[0] for k, v in both.items() if v[0] is not None} == reasons
     assert {k: v[1:] for k, v in both.items()} == ingested
     assert all((reason is None) == (record_id is not None) for reason, record_id, _ in both.values())
+
+
+def test_merge_shuffles_once(spark, tmp_path, feed_dir):
+    landed = upsert.versions(spark.read.parquet(f"{feed_dir}/film_records.parquet"), upsert.LANDED)
+    upsert.with_bucket(upsert.newest_per_id(landed), 8).write.parquet(str(tmp_path / "updates"))
+    updates = spark.read.parquet(str(tmp_path / "updates"))
+    captured = []
+
+    def keep_plan(writer, *args, **kwargs):
+        captured.append(writer._df._jdf.queryExecution().executedPlan().toString())
+
+    writer_type = type(updates.write)
+    original = writer_type.parquet
+    writer_type.parquet = keep_plan
+    try:
+        upsert.merge_buckets(updates, updates, str(tmp_path / "state"))
+    finally:
+        writer_type.parquet = original
+    assert captured[0].count("Exchange") == 1
+    assert "Exchange hashpartitioning(bucket" in captured[0]
