@@ -233,7 +233,7 @@ def row_local_clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.selectExpr(*[f"{e} AS {C.ident(c)}" for c, e in clean_expressions(schema).items()], *extra)
 
 
-def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None) -> DataFrame:
+def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Landed records to one typed row per released, titled film.
 
     Per id the newest fetch is kept, before any validity filter, so a newer
@@ -241,8 +241,9 @@ def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None) -> D
     without id or title and rows not exactly 'Released' are dropped.  Rows
     with a null id can never survive, so they are dropped before the shuffle.
     Empty input gives no rows with the same columns, without running a job.
+    ``keep`` names raw columns to carry through after the clean columns.
     """
-    df = row_local_clean(raw)
+    df = row_local_clean(raw, keep=keep)
     cols = df.columns
     if "id" in cols:
         df = df.where(F.col("id").isNotNull())
@@ -255,4 +256,4 @@ def clean_catalog(raw: DataFrame, order_by: Sequence[Column] | None = None) -> D
         df = df.where(" AND ".join(f"{c} IS NOT NULL" for c in required))
     if "status" in cols:
         df = df.where(F.col("status") == F.lit(RELEASED))
-    return df.select(*[c for c in CLEAN_COLUMNS if c in cols])
+    return df.select(*[c for c in CLEAN_COLUMNS if c in cols], *[c for c in keep if c in cols])

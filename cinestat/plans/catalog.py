@@ -208,6 +208,12 @@ def franchise_vs_standalone_exact(spark: SparkSession, data_dir: str) -> DataFra
     return summaries.franchise_vs_standalone(kpis(spark, data_dir), exact=True)
 
 
+def shared_collection_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _records(spark, data_dir)
+    with_ids = raw.withColumn("collection_id", raw["belongs_to_collection"].getField("id"))
+    return summaries.shared_collection_names(cleaning.clean_catalog(with_ids, keep=("collection_id",)))
+
+
 def top_franchises(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_franchises(kpis(spark, data_dir))
 

@@ -32,7 +32,8 @@ row_clean AS (
     list_transform(credits."cast", lambda x: x.name) AS "cast",
     CAST(len(credits."cast") AS INTEGER) AS cast_size,
     list_filter(credits.crew, lambda x: x.job = 'Director')[1].name AS director,
-    CAST(len(credits.crew) AS INTEGER) AS crew_size
+    CAST(len(credits.crew) AS INTEGER) AS crew_size,
+    belongs_to_collection.id AS collection_id
   FROM film_records
 )"""
 
@@ -266,3 +267,16 @@ GENRE_PERFORMANCE_SQL = (
 FROM (SELECT *, unnest(string_split(genres, ' | ')) AS genre FROM kpi)
 WHERE genre <> '' GROUP BY genre ORDER BY total_revenue DESC NULLS LAST, genre"""
 )
+
+SHARED_COLLECTION_NAMES_SQL = (
+    CATALOG_CTES.replace("""  FROM newest
+  WHERE rn = 1""", """, collection_id
+  FROM newest
+  WHERE rn = 1""")
+    + """SELECT belongs_to_collection, CAST(count(DISTINCT collection_id) AS BIGINT) AS collection_count,
+  min(collection_id) AS first_collection_id, max(collection_id) AS last_collection_id,
+  CAST(count(*) AS BIGINT) AS movie_count
+FROM clean WHERE belongs_to_collection IS NOT NULL
+GROUP BY belongs_to_collection HAVING count(DISTINCT collection_id) > 1
+ORDER BY belongs_to_collection"""
+)

@@ -27,6 +27,7 @@ ORDERED = {
     "genre_performance",
     "request_list_coverage",
     "feed_arrival_lag",
+    "shared_collection_names",
 }
 
 
