@@ -36,10 +36,16 @@ def search_by_director(df: DataFrame, actor: str | None, director: str | None) -
 
 
 def credited_name(person_id: int, role: str = "cast"):
-    """Aggregate: the smallest name credited to ``person_id`` in ``role``
-    ('cast' or 'crew') over all records."""
-    entries = F.filter(F.col(f"credits.{role}"), lambda p: p.getField("id") == F.lit(person_id))
-    return F.min(F.array_min(entries.getField("name")))
+    """Aggregate: the name credited to ``person_id`` in ``role`` ('cast' or
+    'crew'): per record the entry listed first for that person, and the
+    smallest such name over all records.
+
+    Written with field projections instead of a lambda, so Parquet reads
+    only the entries' ``id`` and ``name`` leaves.
+    """
+    entries = F.col(f"credits.{role}")
+    position = F.array_position(entries.getField("id"), F.lit(person_id))
+    return F.min(F.get(entries.getField("name"), (position - 1).cast("int")))
 
 
 def person_names(raw: DataFrame, people: dict[str, tuple[int, str]]) -> DataFrame:
