@@ -26,7 +26,6 @@ from cinestat.schema import (
 )
 
 
-
 def newest_first() -> tuple[Column, ...]:
     """Newest fetch first: the version of a film that cleaning keeps."""
     return (F.col("fetched_at").desc_nulls_last(),)
@@ -39,16 +38,7 @@ def _present(df: DataFrame, cols: Iterable[str]) -> list[str]:
 
 def _nested(df: DataFrame, path: str) -> bool:
     """Whether the dotted ``path`` resolves on ``df``."""
-    head, *rest = path.split(".")
-    if head not in df.columns:
-        return False
-    dtype = df.schema[head].dataType
-    for part in rest:
-        names = getattr(dtype, "fieldNames", lambda: [])()
-        if part not in names:
-            return False
-        dtype = dtype[part].dataType
-    return True
+    return _has_path(df.schema, path)
 
 
 def drop_unused(df: DataFrame, cols: Sequence[str] = UNUSED_FIELDS) -> DataFrame:
@@ -164,6 +154,7 @@ def select_existing(df: DataFrame, cols: Sequence[str] = CLEAN_COLUMNS) -> DataF
 
 
 def _has_path(schema, path: str) -> bool:
+    """Whether the dotted ``path`` resolves in ``schema``."""
     dtype = schema
     for part in path.split("."):
         names = getattr(dtype, "fieldNames", lambda: [])()
