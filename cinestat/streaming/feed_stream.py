@@ -183,3 +183,18 @@ def upsert_catalog(
     ``sink``.  Stops when caught up; the next call resumes from
     ``checkpoint``."""
     _run(feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink), checkpoint)
+
+
+def start_catalog_stream(
+    spark: SparkSession,
+    source: str,
+    sink: CatalogSink,
+    checkpoint: str,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Keep upserting deliveries as they land under ``source``, one
+    micro-batch every ``processing_time``; returns the running query (stop it
+    with ``query.stop()``; a restart resumes from ``checkpoint``)."""
+    writer = feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=processing_time).start()

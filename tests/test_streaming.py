@@ -103,3 +103,20 @@ def test_stream_queries_keep_inputs_apart(spark, data_root):
     for data_dir in (small, larger, small):
         got = jobs.feed_ingest_stream(spark, data_dir)
         assert diff(spark_rows(got), spark_rows(_expected_catalog(spark, data_dir))) is None
+
+
+def test_continuous_stream_picks_up_new_files(spark, tmp_path, data_root):
+    from cinestat.streaming.feed_stream import start_catalog_stream
+
+    feed_dir = f"{data_root}/sf0.01"
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    sink = CatalogSink(root, buckets=8)
+    _land(feed_dir, landing, 2)
+    query = start_catalog_stream(spark, landing, sink, os.path.join(root, "checkpoint"), "1 second")
+    try:
+        query.processAllAvailable()
+        _land(feed_dir, landing, PARTS)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert diff(spark_rows(sink.catalog(spark)), spark_rows(_expected_catalog(spark, feed_dir))) is None
