@@ -2,7 +2,8 @@
 
     python -m cinestat QUERY DATA_DIR [--show N] [--out PATH] [--master URL]
 
-The result is shown (``--show``) or written as Parquet (``--out``).  Jobs
+The result is shown (``--show``) or written as Parquet to a new folder
+(``--out``; an existing folder is never replaced).  Jobs
 that write their own outputs keep them under the session's shared folder
 (``spark.checkpoint.dir``).
 """
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = find_query(args.query)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
 
