@@ -17,7 +17,7 @@ NO_TITLE = "no_title"
 NOT_RELEASED = "not_released"
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
+def rejected_records(raw: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
     """``id, fetched_at, reason`` for every landed record that cleaning drops.
 
     A record is 'no_id' without an id, 'superseded' when its id has a later
@@ -27,8 +27,10 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
     Rows equal in id and fetch time are copies, so the work is done on one
     row per (id, fetched_at) with a copy count: two map-side-combined
-    aggregations and one join of aggregated tables.  A film with a large
-    share of the fetches is never gathered into one task.
+    aggregations and one join of aggregated tables.  The rows of a reason are
+    then produced in chunks of at most ``chunk_rows``, spread over tasks
+    before they are expanded, so even a group of copies holding a third of
+    all rows never builds a large array or fills one task.
     """
     fetches = raw.groupBy("id", "fetched_at").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -42,13 +44,29 @@ def rejected_records(raw: DataFrame) -> DataFrame:
         F.when(F.col("untitled") == 1, F.lit(NO_TITLE))
         .when(F.coalesce(F.col("released"), F.lit(0)) == 0, F.lit(NOT_RELEASED))
     )
-    repeats = F.array_repeat(F.lit(REPEAT), (F.col("copies") - 1).cast("int"))
-    reasons = (
-        F.when(F.col("id").isNull(), F.array_repeat(F.lit(NO_ID), F.col("copies").cast("int")))
-        .when(~kept, F.array_repeat(F.lit(SUPERSEDED), F.col("copies").cast("int")))
-        .otherwise(F.when(last_copy.isNull(), repeats).otherwise(F.array_append(repeats, last_copy)))
+    # Each fetch gives at most two (reason, row count) pairs: every copy for
+    # 'no_id' or 'superseded', or the extra copies as 'repeat' plus the kept
+    # copy when a later rule drops it.
+    main_reason = F.when(F.col("id").isNull(), F.lit(NO_ID)).when(~kept, F.lit(SUPERSEDED)).otherwise(F.lit(REPEAT))
+    kept_here = F.col("id").isNotNull() & kept
+    main = F.struct(
+        main_reason.alias("reason"),
+        F.when(kept_here, F.col("copies") - 1).otherwise(F.col("copies")).alias("n"),
     )
-    return judged.select("id", "fetched_at", F.explode(reasons).alias("reason"))
+    extra = F.struct(
+        last_copy.alias("reason"),
+        F.when(kept_here & last_copy.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n"),
+    )
+    counts = judged.select("id", "fetched_at", F.inline(F.array(main, extra))).where(F.col("n") > 0)
+    chunks = counts.select(
+        "id",
+        "fetched_at",
+        "reason",
+        "n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / F.lit(chunk_rows)) - 1)).alias("_chunk"),
+    ).repartition("id", "fetched_at", "_chunk")
+    size = F.least(F.lit(chunk_rows).cast("long"), F.col("n") - F.col("_chunk") * F.lit(chunk_rows))
+    return chunks.select("id", "fetched_at", F.explode(F.array_repeat(F.col("reason"), size.cast("int"))).alias("reason"))
 
 
 def late_versions(versions: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:

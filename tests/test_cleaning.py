@@ -154,3 +154,11 @@ def test_hot_film_with_a_third_of_the_rows(spark):
     rejected = rejected_records(raw).collect()
     assert len(clean) + len(rejected) == len(hot) + len(rest) + len(repeats)
     assert sum(r["reason"] == "repeat" for r in rejected) == len(repeats)
+
+
+def test_rejected_copies_in_small_chunks(spark):
+    rows = [film(5, "Copy", fetched=1)] * 37 + [film(5, "Old", fetched=0)] * 5 + [film(None, "No id")] * 3
+    raw = frame(spark, rows)
+    for chunk_rows in (1, 4, 1 << 16):
+        got = sorted((r["reason"]) for r in rejected_records(raw, chunk_rows).collect())
+        assert got == ["no_id"] * 3 + ["repeat"] * 36 + ["superseded"] * 5
