@@ -17,7 +17,7 @@ NO_TITLE = "no_title"
 NOT_RELEASED = "not_released"
 
 
-def rejected_records(raw: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
+def rejected_records(raw: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     """``id, fetched_at, reason`` for every landed record that cleaning drops.
 
     A record is 'no_id' without an id, 'superseded' when its id has a later
@@ -30,7 +30,8 @@ def rejected_records(raw: DataFrame, chunk_rows: int = 1 << 16) -> DataFrame:
     aggregations and one join of aggregated tables.  The rows of a reason are
     then produced in chunks of at most ``chunk_rows``, spread over tasks
     before they are expanded, so even a group of copies holding a third of
-    all rows never builds a large array or fills one task.
+    all rows never builds a large array or fills one task (both the chunk
+    list and a chunk stay near a million entries up to 10^12 copies).
     """
     fetches = raw.groupBy("id", "fetched_at").agg(
         F.count(F.lit(1)).alias("copies"),
