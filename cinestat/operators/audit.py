@@ -111,8 +111,10 @@ def arrival_lag(feed: DataFrame) -> DataFrame:
     The median is the distributed exact lower median, so a day holding a
     large share of the deliveries is never sorted in one task.
     """
+    # The UTC calendar day of the arrival instant, whatever the session's zone.
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("received_at"), F.current_timezone()))
     lags = feed.select(
-        F.to_date(F.col("received_at")).alias("day"),
+        utc_day.alias("day"),
         ((F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)).alias("lag_hours"),
     )
     stats = lags.groupBy("day").agg(

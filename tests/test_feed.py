@@ -180,3 +180,16 @@ def test_merge_shuffles_once(spark, tmp_path, feed_dir):
         writer_type.parquet = original
     assert captured[0].count("Exchange") == 1
     assert "Exchange hashpartitioning(bucket" in captured[0]
+
+
+def test_arrival_days_are_utc_whatever_the_session_zone(spark, sf001):
+    from cinestat.plans.feed import feed_arrival_lag
+
+    want = [tuple(r) for r in feed_arrival_lag(spark, sf001).collect()]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in feed_arrival_lag(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
