@@ -20,11 +20,14 @@ not of the catalogue; untouched buckets keep their files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.operators.cleaning import row_local_clean
 from cinestat.schema import CLEAN_COLUMNS, RELEASED
+from cinestat.sources import files
 from cinestat.sources.staging import staged
 
 LANDED = 0
@@ -81,8 +84,17 @@ def bucket_of(id_col, buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
+LAYOUT = "_layout"
+
+
 def write_state(state: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Write a whole state, replacing what was at ``path``."""
+    """Write a whole state, replacing what was at ``path``.
+
+    The bucket count is recorded beside the buckets (a one-row table in
+    ``_layout``, which readers of the state skip), so later merges assign
+    ids to the same buckets whatever they are asked for.
+    """
+    spark = state.sparkSession
     (
         state.withColumn("bucket", bucket_of(F.col("id"), buckets))
         .repartition("bucket")
@@ -91,6 +103,17 @@ def write_state(state: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> No
         .partitionBy("bucket")
         .parquet(path)
     )
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(path, LAYOUT)
+    )
+
+
+def state_buckets(spark: SparkSession, path: str, default: int = STATE_BUCKETS) -> int:
+    """The bucket count the state at ``path`` was written with."""
+    layout = os.path.join(path, LAYOUT)
+    if not files.is_complete(spark, layout):
+        return default
+    return int(spark.read.parquet(layout).first()["buckets"])
 
 
 def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -145,13 +168,15 @@ def merge_versions(
     """Merge ``updates`` (version rows) into the state at ``path``.
 
     New ids are inserted, newer versions replace older ones and the rest is
-    untouched.  The updates are reduced to one per id and staged once; only
+    untouched.  Ids go to the buckets the state was written with (``buckets``
+    only applies to a state without a recorded count).  The updates are reduced to one per id and staged once; only
     the buckets holding an updated id (at most ``buckets`` numbers, listed so
     the read is pruned to those partitions) are read, merged and rewritten
     in place.  The rewrite reads the old files of those buckets before its
     commit replaces them, so a lost executor only reruns tasks.  Returns the
     touched buckets.
     """
+    buckets = state_buckets(spark, path, buckets)
     with staged(with_bucket(newest_per_id(updates), buckets), "updates") as reduced:
         touched = touched_buckets(reduced)
         if touched:

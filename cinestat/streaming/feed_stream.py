@@ -74,7 +74,9 @@ class CatalogSink:
 
     Under ``root``: ``state`` (newest version per film, bucketed),
     ``quarantine`` (unusable deliveries per batch) and, per group totals
-    spec, ``deltas/<name>`` and ``totals/<name>`` (per batch).
+    spec, ``deltas/<name>`` and ``totals/<name>`` (per batch).  ``buckets``
+    sets the state's bucket count when the first batch creates it; later
+    batches, and restarts, use the count recorded with the state.
     """
 
     def __init__(self, root: str, totals: Sequence[GroupTotals] = (), buckets: int = upsert.STATE_BUCKETS):
@@ -97,7 +99,8 @@ class CatalogSink:
             rejected = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "film_id", "fetched_at", "reason")
             sinks.write_table(rejected, _batch_path(self.quarantine, batch_id))
             delivered = upsert.versions(parsed.where(F.col("reason").isNull()), upsert.FEED)
-            with staged(upsert.with_bucket(upsert.newest_per_id(delivered), self.buckets), "feed-updates") as updates:
+            buckets = upsert.state_buckets(spark, self.state, self.buckets)
+            with staged(upsert.with_bucket(upsert.newest_per_id(delivered), buckets), "feed-updates") as updates:
                 self._apply(spark, batch_id, updates)
         finally:
             parsed.unpersist()

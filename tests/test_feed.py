@@ -193,3 +193,15 @@ def test_arrival_days_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == want
+
+
+def test_merge_keeps_the_recorded_bucket_count(spark, tmp_path, feed_dir):
+    path = str(tmp_path / "state")
+    landed = upsert.versions(spark.read.parquet(f"{feed_dir}/film_records.parquet"), upsert.LANDED)
+    upsert.write_state(upsert.newest_per_id(landed), path, buckets=8)
+    assert upsert.state_buckets(spark, path) == 8
+    newer = landed.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    touched = upsert.merge_versions(spark, path, newer, buckets=16)
+    assert max(touched) < 8
+    state = upsert.read_state(spark, path)
+    assert state.count() == state.select("id").distinct().count() == upsert.newest_per_id(landed).count()
