@@ -33,3 +33,12 @@ def test_report_counts_match_queries(spark, sf001):
     assert len(counts) == 21
     for name, n in counts.items():
         assert getattr(catalog, name)(spark, sf001).count() == n, name
+
+
+def test_batch_run_fails_on_a_failed_write(spark, sf001, tmp_path):
+    import pytest
+
+    blocker = tmp_path / "blocker"
+    blocker.write_text("a file where the output folder should go")
+    with pytest.raises(Exception):
+        jobs.run_pipeline(spark, read_records(spark, sf001), str(blocker / "run"))
