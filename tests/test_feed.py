@@ -205,3 +205,67 @@ def test_merge_keeps_the_recorded_bucket_count(spark, tmp_path, feed_dir):
     assert max(touched) < 8
     state = upsert.read_state(spark, path)
     assert state.count() == state.select("id").distinct().count() == upsert.newest_per_id(landed).count()
+
+
+def _expected_scalar(value, dtype):
+    if value is None:
+        return None
+    if dtype == "bigint":
+        return _int(value)
+    if dtype == "double":
+        ok = isinstance(value, (int, float)) and not isinstance(value, bool)
+        return float(value) if ok else None
+    if dtype == "boolean":
+        return value if isinstance(value, bool) else None
+    return value if isinstance(value, str) else "skip"
+
+
+def test_every_scalar_field_matches_python_json(spark, feed_dir):
+    from cinestat.schema import RECORD_SCHEMA
+
+    scalars = {f.name: f.dataType.simpleString() for f in RECORD_SCHEMA.fields
+               if f.dataType.simpleString() in ("bigint", "double", "boolean", "string")}
+    got = {r["feed_offset"]: r for r in storage.json_ingest(spark, feed_dir).collect()}
+    checked = 0
+    for row in _feed_rows(feed_dir):
+        record = _object(row["body"]) or {}
+        parsed = got[row["feed_offset"]]
+        for name, dtype in scalars.items():
+            want = _expected_scalar(record.get(name), dtype)
+            if want == "skip":
+                continue
+            have = parsed[name]
+            if isinstance(want, float) and math.isnan(want):
+                assert math.isnan(have), (row["feed_offset"], name)
+            else:
+                assert have == want, (row["feed_offset"], name, have, want)
+            checked += 1
+    assert checked > len(scalars) * len(got) // 2
+
+
+def test_nested_fields_match_python_json(spark, feed_dir):
+    got = {r["feed_offset"]: r for r in storage.json_ingest(spark, feed_dir).collect()}
+
+    def names(entries, field="name"):
+        if not isinstance(entries, list):
+            return None
+        return [e.get(field) if isinstance(e, dict) else None for e in entries]
+
+    for row in _feed_rows(feed_dir):
+        record = _object(row["body"]) or {}
+        parsed = got[row["feed_offset"]]
+        collection = record.get("belongs_to_collection")
+        want_collection = collection.get("name") if isinstance(collection, dict) else None
+        have_collection = parsed["belongs_to_collection"]["name"] if parsed["belongs_to_collection"] else None
+        assert have_collection == want_collection
+        for field in ("spoken_languages", "production_companies", "production_countries"):
+            have = [e["name"] for e in parsed[field]] if parsed[field] is not None else None
+            assert have == names(record.get(field)), (row["feed_offset"], field)
+        credits = record.get("credits") if isinstance(record.get("credits"), dict) else None
+        have_credits = parsed["credits"]
+        if credits is None:
+            assert have_credits is None
+            continue
+        for part, field in (("cast", "name"), ("crew", "job")):
+            have = [e[field] for e in have_credits[part]] if have_credits[part] is not None else None
+            assert have == names(credits.get(part), field), (row["feed_offset"], part)
