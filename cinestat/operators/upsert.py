@@ -24,9 +24,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from cinestat.operators.cleaning import row_local_clean
-from cinestat.schema import CLEAN_COLUMNS, RELEASED
+from cinestat.schema import CLEAN_COLUMNS, LANDED_SCHEMA, RELEASED
 from cinestat.sources import files
 from cinestat.sources.staging import staged
 
@@ -116,11 +117,16 @@ def state_buckets(spark: SparkSession, path: str, default: int = STATE_BUCKETS)
     return int(spark.read.parquet(layout).first()["buckets"])
 
 
+def state_schema(spark: SparkSession) -> StructType:
+    """Columns of a stored state: a version row plus its bucket."""
+    empty = spark.createDataFrame([], LANDED_SCHEMA)
+    return versions(empty, LANDED).schema.add("bucket", IntegerType())
+
+
 def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The stored state; its schema is declared, so an empty state reads as
+    no rows."""
+    return spark.read.schema(schema or state_schema(spark)).parquet(path)
 
 
 def with_bucket(updates: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:

@@ -42,3 +42,13 @@ def test_batch_run_fails_on_a_failed_write(spark, sf001, tmp_path):
     blocker.write_text("a file where the output folder should go")
     with pytest.raises(Exception):
         jobs.run_pipeline(spark, read_records(spark, sf001), str(blocker / "run"))
+
+
+def test_merge_over_empty_tables(spark, tmp_path):
+    from cinestat.schema import CLEAN_COLUMNS, FEED_SCHEMA, LANDED_SCHEMA
+
+    data_dir = tmp_path / "data"
+    spark.createDataFrame([], LANDED_SCHEMA).write.parquet(str(data_dir / "film_records.parquet"))
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(str(data_dir / "film_feed.parquet"))
+    merged = jobs.catalog_merge_upsert(spark, str(data_dir), str(tmp_path / "out"))
+    assert merged.columns == list(CLEAN_COLUMNS) and merged.count() == 0

@@ -120,3 +120,18 @@ def test_continuous_stream_picks_up_new_files(spark, tmp_path, data_root):
     finally:
         query.stop()
     assert diff(spark_rows(sink.catalog(spark)), spark_rows(_expected_catalog(spark, feed_dir))) is None
+
+
+def test_streams_over_an_empty_feed(spark, tmp_path):
+    from cinestat.schema import CLEAN_COLUMNS
+    from cinestat.streaming import jobs
+
+    data_dir = tmp_path / "data"
+    feed = data_dir / "film_feed.parquet"
+    feed.mkdir(parents=True)
+    catalog = jobs.feed_ingest_stream(spark, str(data_dir))
+    assert catalog.columns == list(CLEAN_COLUMNS) and catalog.count() == 0
+    franchises = jobs.franchise_totals_stream(spark, str(data_dir))
+    assert franchises.columns[:2] == ["belongs_to_collection", "movie_count"] and franchises.count() == 0
+    years = jobs.yearly_revenue_stream(spark, str(data_dir))
+    assert years.columns == ["year", "revenue_musd"] and years.count() == 0
