@@ -12,9 +12,10 @@ def search_by_genres(df: DataFrame, actor: str | None, genres: Sequence[str]) ->
     """Films whose cast holds ``actor`` exactly and whose genre text contains
     every label of ``genres`` (case-sensitive substring), best rated first.
 
-    NaN ratings come first, nulls last, ties by id.
+    NaN ratings come first, nulls last, ties by id.  No actor (None)
+    matches no film.
     """
-    match = F.array_contains(F.col("cast"), F.lit(actor))
+    match = F.array_contains(F.col("cast"), F.lit(actor).cast("string"))
     for genre in genres:
         match = match & F.col("genres").contains(F.lit(genre))
     return (
@@ -27,7 +28,9 @@ def search_by_genres(df: DataFrame, actor: str | None, genres: Sequence[str]) ->
 def search_by_director(df: DataFrame, actor: str | None, director: str | None) -> DataFrame:
     """Films whose cast holds ``actor`` and whose director is ``director``,
     shortest first with unknown runtimes first, ties by id."""
-    match = F.array_contains(F.col("cast"), F.lit(actor)) & (F.col("director") == F.lit(director))
+    match = F.array_contains(F.col("cast"), F.lit(actor).cast("string")) & (
+        F.col("director") == F.lit(director).cast("string")
+    )
     return (
         df.where(match)
         .select("id", "title", "director", "runtime", "release_date")
