@@ -1,4 +1,5 @@
-"""Every query runs on empty tables and returns no rows (or zero counts)."""
+"""Every query runs on empty tables, returning no rows (or zero counts),
+and on the folder of odd rows (nulls, repeats, repeated keys)."""
 
 import inspect
 
@@ -44,3 +45,10 @@ def test_query_on_empty_tables(spark, empty_dir, name, query):
         assert len(rows) == 21 and all(r["row_count"] == (1 if r["name"] == "budget_revenue_fit" else 0) for r in rows)
     else:
         assert rows == [], name
+
+
+@pytest.mark.parametrize("name,query", QUERIES, ids=[q[0] for q in QUERIES])
+def test_query_on_odd_tables(spark, odd_dir, name, query):
+    df = query(spark, odd_dir)
+    assert df.count() >= 0
+    assert len(df.columns) == len(set(df.columns))
