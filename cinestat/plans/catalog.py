@@ -208,6 +208,14 @@ def franchise_vs_standalone_exact(spark: SparkSession, data_dir: str) -> DataFra
     return summaries.franchise_vs_standalone(kpis(spark, data_dir), exact=True)
 
 
+def language_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.language_performance(kpis(spark, data_dir))
+
+
+def yearly_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.yearly_release_profile(clean(spark, data_dir))
+
+
 def shared_collection_names(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _records(spark, data_dir)
     with_ids = raw.withColumn("collection_id", raw["belongs_to_collection"].getField("id"))

@@ -280,3 +280,19 @@ FROM clean WHERE belongs_to_collection IS NOT NULL
 GROUP BY belongs_to_collection HAVING count(DISTINCT collection_id) > 1
 ORDER BY belongs_to_collection"""
 )
+
+LANGUAGE_PERFORMANCE_SQL = (
+    CATALOG_CTES
+    + """SELECT original_language, CAST(count(*) AS BIGINT) AS movie_count, sum(budget_musd) AS total_budget,
+  sum(revenue_musd) AS total_revenue, avg(vote_average) AS avg_rating, avg(roi) AS avg_roi
+FROM kpi GROUP BY original_language
+ORDER BY total_revenue DESC NULLS LAST, original_language ASC NULLS FIRST"""
+)
+
+YEARLY_RELEASE_PROFILE_SQL = (
+    CATALOG_CTES
+    + """SELECT CAST(year(release_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS movie_count,
+  avg(runtime) AS avg_runtime, avg(vote_average) AS avg_rating,
+  avg(CASE WHEN belongs_to_collection IS NOT NULL THEN 1.0 ELSE 0.0 END) AS franchise_share
+FROM clean WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+)

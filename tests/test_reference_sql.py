@@ -28,6 +28,8 @@ ORDERED = {
     "request_list_coverage",
     "feed_arrival_lag",
     "shared_collection_names",
+    "language_performance",
+    "yearly_release_profile",
 }
 
 
