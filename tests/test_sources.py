@@ -39,3 +39,13 @@ def test_command_line_runs_a_query(spark, sf001, capsys):
     main(["top_franchises", sf001, "--show", "3"])
     out = capsys.readouterr().out
     assert "belongs_to_collection" in out and "total_revenue" in out
+
+
+def test_command_line_writes_only_to_a_new_folder(spark, sf001, tmp_path):
+    import pytest
+
+    out = tmp_path / "result"
+    main(["top_franchises", sf001, "--out", str(out)])
+    assert spark.read.parquet(str(out)).count() <= 5
+    with pytest.raises(Exception):
+        main(["top_franchises", sf001, "--out", str(out)])
