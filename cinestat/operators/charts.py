@@ -69,7 +69,9 @@ def fit_band(df: DataFrame, x: str = "budget_musd", y: str = "revenue_musd", ste
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step"))
     xs = F.col("x_min") + F.col("step") * (F.col("x_max") - F.col("x_min")) / F.lit(steps - 1)
     fit = F.col("intercept") + F.col("slope") * F.col("x")
-    s2 = (F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2)
+    # The residual variance is never negative; rounding can make it a tiny
+    # negative number when the pairs lie on a line, so it is clamped at 0.
+    s2 = F.greatest((F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2), F.lit(0.0))
     half = F.lit(Z_95) * F.sqrt(s2) * F.sqrt(1.0 / F.col("n") + F.pow(F.col("x") - F.col("x_mean"), 2) / F.col("sxx"))
     banded = (F.col("n") > 2) & (F.col("sxx") > 0)
     return (

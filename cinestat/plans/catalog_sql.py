@@ -238,9 +238,9 @@ BUDGET_REVENUE_BAND_SQL = (
 )
 SELECT step, x, intercept + slope * x AS fit,
   CASE WHEN n > 2 AND sxx > 0 THEN intercept + slope * x
-    - 1.959964 * sqrt((syy - sxy * sxy / sxx) / (n - 2)) * sqrt(1.0 / n + (x - x_mean) ^ 2 / sxx) END AS lo,
+    - 1.959964 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0.0)) * sqrt(1.0 / n + (x - x_mean) ^ 2 / sxx) END AS lo,
   CASE WHEN n > 2 AND sxx > 0 THEN intercept + slope * x
-    + 1.959964 * sqrt((syy - sxy * sxy / sxx) / (n - 2)) * sqrt(1.0 / n + (x - x_mean) ^ 2 / sxx) END AS hi
+    + 1.959964 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0.0)) * sqrt(1.0 / n + (x - x_mean) ^ 2 / sxx) END AS hi
 FROM grid"""
 )
 

@@ -162,3 +162,10 @@ def test_rejected_copies_in_small_chunks(spark):
     for chunk_rows in (1, 4, 1 << 16):
         got = sorted((r["reason"]) for r in rejected_records(raw, chunk_rows).collect())
         assert got == ["no_id"] * 3 + ["repeat"] * 36 + ["superseded"] * 5
+
+
+def test_band_on_collinear_pairs_has_zero_width(spark):
+    rows = [film(i, f"Line {i}", budget=i * 1.7, revenue=i * 5.1 + 3) for i in range(1, 40)]
+    band = charts.fit_band(cleaning.clean_catalog(frame(spark, rows))).collect()
+    assert len(band) == 100
+    assert all(abs(r["hi"] - r["lo"]) < 1e-6 for r in band)
