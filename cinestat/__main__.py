@@ -29,11 +29,11 @@ def find_query(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cinestat", description=__doc__.splitlines()[0])
-    parser.add_argument("query")
-    parser.add_argument("data_dir")
-    parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--out")
-    parser.add_argument("--master")
+    parser.add_argument("query", help="query name, e.g. clean_catalog or top_franchises")
+    parser.add_argument("data_dir", help="folder holding film_records, film_feed and film_requests")
+    parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead")
+    parser.add_argument("--master", help="Spark master URL (default: the session's)")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = find_query(args.query)(spark, args.data_dir)
