@@ -4,12 +4,15 @@ Two sets are similar if 100 * common elements >= percent * all elements of
 both.  Small sets list all their subsets of the size that two similar sets
 must share: equal subsets are links, without comparing anything.  For large
 sets that would be too many; they enter the inverted lists of their rarest
-elements, as many as any similar set must meet at least one of, and the
-sets of a list are compared in blocks.  The boundary is the size up to which
-listing subsets moves less data.
-
-No list is capped: a long one is compared by many tasks, a pair of blocks in
-each, and each block returns only the links that join its groups together.
+elements, as many as any similar set must meet at least one of.  The boundary
+is the size up to which listing subsets moves less data.
+
+Lists are scanned twice.  First every set of a list is compared with the
+list's first one, which joins most families of near copies.  Then all pairs
+of a list that are not joined yet are tested by bitmaps of their elements: a
+bitmap bounds the number of differences from below, so no similar pair is
+passed over, and what it lets through is compared exactly.  No list is
+capped; a long one is tested by many tasks, a pair of blocks in each.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.llm.components import components
@@ -123,6 +126,15 @@ def frequencies(docs: DataFrame, text_col: str, make: SetMaker) -> np.ndarray:
     return np.minimum(total.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
+def bitmap(elements: np.ndarray) -> bytes:
+    """One bit for every slot that an odd number of elements falls into, in
+    at least twice as many slots as elements.  Halving the number of slots
+    folds the halves together."""
+    bits = np.zeros(1 << max(6, (2 * len(elements) - 1).bit_length()), np.uint8)
+    np.bitwise_xor.at(bits, (elements >> np.uint64(32)).astype(np.int64) & len(bits) - 1, 1)
+    return np.packbits(bits).tobytes()
+
+
 def by_length(elements: np.ndarray, size: int, percent: int) -> np.ndarray:
     """List keys that keep sets of very different lengths apart: lengths are
     partitioned so that similar sets lie in the same part or in neighbouring
@@ -151,7 +163,7 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
         counts = common.value
         for batch in batches:
             for begin, part in _in_parts(batch.column(1)):
-                sizes, digests, keys, subsets = [], [], [], []
+                sizes, digests, keys, subsets, bitmaps = [], [], [], [], []
                 for found in make(part):
                     size = len(found)
                     sizes.append(size)
@@ -162,20 +174,22 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
                         rare = found[order[:prefix(size, percent)]]
                         rare = (by_length(rare, size, percent) if length_parts else rare).view(np.int64)
                     keys.append(rare)
+                    bitmaps.append(bitmap(found) if len(rare) else None)
                     subsets.append([{"key": k, "side": s} for k, s in subset_keys(found, percent, light)]
                                    if 0 < size <= light else [])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, len(part)), pa.array(sizes, pa.int32()),
                      pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-                     pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("side", pa.int32())])))],
-                    names=["id", "size", "digest", "keys", "subsets"])
+                     pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("side", pa.int32())]))),
+                     pa.array(bitmaps, pa.binary())],
+                    names=["id", "size", "digest", "keys", "subsets", "bitmap"])
 
-    sets = stage(docs.mapInArrow(
-        describe, "id long, size int, digest binary, keys array<long>, subsets array<struct<key long, side int>>"), "sets")
+    sets = stage(docs.mapInArrow(describe, "id long, size int, digest binary, keys array<long>, "
+                                 "subsets array<struct<key long, side int>>, bitmap binary"), "sets")
     # One set of each class stands for it; copies are mostly combined before the shuffle.
-    classes = stage(sets.where("id is not null and size > 0").groupBy("digest")
-                    .agg(F.min(F.struct("id", "keys", "subsets")).alias("first")).select("digest", "first.*"), "classes")
-    links = _subset_links(classes).unionByName(_list_links(docs, classes, make, percent))
+    classes = stage(sets.where("id is not null and size > 0").groupBy("digest").agg(F.min("id").alias("id")), "classes")
+    first = sets.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id", "digest"])
+    links = _subset_links(first.where(F.size("subsets") > 0)).unionByName(_list_links(docs, first, make, percent))
     found = stage(classes.select("digest", "id").join(components(links), F.col("id") == F.col("node"), "left")
                   .select("digest", F.coalesce("component", "id").alias("component")), "components")
     # Rows that share an id are one node even where their texts differ.
@@ -194,68 +208,78 @@ def _subset_links(classes: DataFrame) -> DataFrame:
             .unionByName(met.select(F.col("small").alias("a"), F.col("large").alias("b"))))
 
 
-def _list_links(docs: DataFrame, classes: DataFrame, make: SetMaker, percent: int) -> DataFrame:
-    entries = classes.select("id", F.explode("keys").alias("key"))
-    mark = F.xxhash64("id")
-    lists = (entries.groupBy("key")
-             .agg(F.count("*").alias("n"), F.bit_xor(mark).alias("x"), F.bit_xor(F.xxhash64(mark)).alias("y"))
-             .where("n > 1")
-             # Many lists hold the same sets; one of them is enough.
-             .groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key", "n"))
-    members = stage(entries.join(lists, "key"), "members")
-
-    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, part in _in_parts(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(part)),
-                                                  pa.array([x.tobytes() for x in make(part)], pa.binary())],
-                                                 names=["id", "elements"])
-
-    elements = (docs.join(members.select("id").distinct(), "id", "left_semi").select("id", "text")
-                .mapInArrow(of_texts, "id long, elements binary"))
+def _list_links(docs: DataFrame, sets: DataFrame, make: SetMaker, percent: int) -> DataFrame:
+    own_list, mark = Window.partitionBy("key"), F.xxhash64("id")
+    members = stage(sets.select("id", F.explode("keys").alias("key"))
+                    .withColumns({"n": F.count("*").over(own_list), "first": F.min("id").over(own_list),
+                                  "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
+                    .where("n > 1"), "members")
+    # Many lists hold the same sets; one of them is enough.
+    lists = members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    members = stage(members.join(lists, "key").select("key", "id", "n", "first"), "members")
+
+    to_first = stage(_similar(docs, members.select(F.col("first").alias("a"), F.col("id").alias("b")), make, percent), "links")
+    joined = components(to_first)
+    joined = (members.join(joined, F.col("id") == F.col("node"), "left")
+              .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
+    split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("id", F.lit("block")), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    placed = (members.join(elements, "id").withColumn("own", own).withColumn("other", other)
-              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "elements"))
+    placed = (joined.join(split, "key").join(sets.select("id", "size", "bitmap"), "id")
+              .withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      "own", "id", "component", "size", "bitmap"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        links = []
         for (_, i, j), group in groupby(rows, key=lambda row: row[:3]):
-            group = list(group)
-            links += block_links([r[4] for r in group], [np.frombuffer(r[5], np.uint64) for r in group], percent)
-            if len(links) > 10_000:
-                yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*links)))))
-                links = []
-        if links:
-            yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*links)))))
+            own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
+            pairs = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
+            if pairs:
+                yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*pairs)))))
 
-    return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(compare, "a long, b long"))
+    possible = (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(test, "a long, b long"))
+    return to_first.unionByName(_similar(docs, possible, make, percent))
 
 
-def block_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar sets of a block, at most one less than sets.
+def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose texts' sets are similar."""
+    pairs = stage(pairs.where("a <> b").distinct(), "pairs")
 
-    Every set is compared with all those not yet joined to it.
-    """
-    sizes = np.array(list(map(len, sets)))
-    flat, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    begins = np.append(0, np.cumsum(sizes))
-    group = np.arange(len(ids))
-    marked, links = np.zeros(len(flat), np.int64), []
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, part in _in_parts(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(part)),
+                                                  pa.array([x.view(np.int64) for x in make(part)], pa.list_(pa.int64()))],
+                                                 names=["id", "elements"])
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    elements = stage(docs.join(wanted, "id", "left_semi").select("id", "text")
+                     .mapInArrow(of_texts, "id long, elements array<long>"), "elements")
+    both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
+            .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
+            .withColumn("common", F.size(F.array_intersect("ea", "eb"))))
+    return both.where(F.expr(f"100 * common >= {percent} * (size(ea) + size(eb) - common)")).select("a", "b")
+
+
+def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps: list[bytes], percent: int,
+                   own: list[int] | None = None) -> list[tuple[int, int]]:
+    """Pairs of a block that may be similar and are not in one group yet;
+    with ``own``, only pairs between different blocks."""
+    size, group, side = np.array(sizes), np.array(groups), np.array(own or [0] * len(ids))
+    shortest = min(map(len, bitmaps))
+    folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, shortest)) for b in bitmaps])
+    found = []
     for at in range(len(ids) - 1):
-        open_ = np.flatnonzero(group[at + 1:] != group[at]) + at + 1
-        open_ = open_[100 * np.minimum(sizes[open_], sizes[at]) >= percent * np.maximum(sizes[open_], sizes[at])]
-        if not len(open_):
-            continue
-        own = numbers[begins[at]:begins[at + 1]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[numbers], begins[:-1])[open_]
-        marked[own] = 0
-        for other in open_[100 * common >= percent * (sizes[at] + sizes[open_] - common)]:
-            if group[other] != group[at]:
-                links.append((ids[at], ids[other]))
-                group[group == group[other]] = group[at]
-    return links
+        later = slice(at + 1, None)
+        both = size[later] + size[at]
+        open_ = (group[later] != group[at]) & (100 * np.minimum(size[later], size[at]) >= percent * np.maximum(size[later], size[at]))
+        if own:
+            open_ &= side[later] != side[at]
+        open_ = np.flatnonzero(open_)
+        if len(open_):
+            differ = np.bitwise_count(folded[later][open_] ^ folded[at]).sum(1, dtype=np.int64)
+            # common = (both - differences) / 2, and similar if 100 * common >= percent * (both - common)
+            near = (100 + percent) * (both[open_] - differ) >= 2 * percent * both[open_]
+            found += [(ids[at], ids[at + 1 + k]) for k in open_[near].tolist()]
+    return found
