@@ -7,12 +7,12 @@ sets that would be too many; they enter the inverted lists of their rarest
 elements, as many as any similar set must meet at least one of.  The boundary
 is the size up to which listing subsets moves less data.
 
-Lists are scanned twice.  First every set of a list is compared with the
-list's first one, which joins most families of near copies.  Then all pairs
-of a list that are not joined yet are tested by bitmaps of their elements: a
-bitmap bounds the number of differences from below, so no similar pair is
-passed over, and what it lets through is compared exactly.  No list is
-capped; a long one is tested by many tasks, a pair of blocks in each.
+Lists are scanned twice: first every set is paired with the list's first one,
+which joins most families of near copies, then with all those it is not
+joined to yet.  Pairs are tested by bitmaps of their elements, which bound the
+number of differences from below: no similar pair is passed over, and what
+they let through is compared exactly.  No list is capped; in the second scan
+a long one is tested by many tasks, a pair of blocks in each.
 """
 
 from __future__ import annotations
@@ -211,20 +211,36 @@ def _subset_links(classes: DataFrame) -> DataFrame:
 def _list_links(docs: DataFrame, sets: DataFrame, make: SetMaker, percent: int) -> DataFrame:
     own_list, mark = Window.partitionBy("key"), F.xxhash64("id")
     members = stage(sets.select("id", F.explode("keys").alias("key"))
-                    .withColumns({"n": F.count("*").over(own_list), "first": F.min("id").over(own_list),
-                                  "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
+                    .withColumns({"n": F.count("*").over(own_list), "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
                     .where("n > 1"), "members")
     # Many lists hold the same sets; one of them is enough.
     lists = members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
-    members = stage(members.join(lists, "key").select("key", "id", "n", "first"), "members")
+    members = stage(members.join(lists, "key").select("key", "id", "n")
+                    .join(sets.select("id", "size", "bitmap"), "id"), "members")
 
-    to_first = stage(_similar(docs, members.select(F.col("first").alias("a"), F.col("id").alias("b")), make, percent), "links")
+    def test_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        key = first = None
+        pairs = []
+        for row in rows:
+            if row[0] != key:
+                key, first = row[0], row[1:]
+            elif may_be_similar(*first[1:], *row[2:], percent):
+                pairs.append((first[0], row[1]))
+            if len(pairs) >= 10_000:
+                yield _pairs(pairs)
+                pairs = []
+        yield _pairs(pairs)
+
+    near_first = (members.select("key", "id", "size", "bitmap").repartition("key").sortWithinPartitions("key", "id")
+                  .mapInArrow(test_first, "a long, b long"))
+    to_first = stage(_similar(docs, near_first, make, percent), "links")
     joined = components(to_first)
     joined = (members.join(joined, F.col("id") == F.col("node"), "left")
-              .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
+              .withColumn("component", F.coalesce("component", "id")))
     split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    placed = (joined.join(split, "key").join(sets.select("id", "size", "bitmap"), "id")
+    placed = (joined.join(split, "key")
               .withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
               .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
@@ -236,12 +252,30 @@ def _list_links(docs: DataFrame, sets: DataFrame, make: SetMaker, percent: int)
             own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
             pairs = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
             if pairs:
-                yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*pairs)))))
+                yield _pairs(pairs)
 
     possible = (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(test, "a long, b long"))
     return to_first.unionByName(_similar(docs, possible, make, percent))
 
 
+def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def may_be_similar(size: int, bits: bytes, other_size: int, other_bits: bytes, percent: int) -> bool:
+    """False only if two sets differ in too many elements to be similar."""
+    if len(bits) > len(other_bits):
+        size, bits, other_size, other_bits = other_size, other_bits, size, bits
+    if 100 * min(size, other_size) < percent * max(size, other_size):
+        return False
+    a, b, width = int.from_bytes(bits, "little"), int.from_bytes(other_bits, "little"), 8 * len(bits)
+    while b >> width:
+        a, b = a ^ (b & (1 << width) - 1), b >> width
+    both = size + other_size
+    # common = (both - differences) / 2, and similar if 100 * common >= percent * (both - common)
+    return (100 + percent) * (both - (a ^ b).bit_count()) >= 2 * percent * both
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of ids whose texts' sets are similar."""
     pairs = stage(pairs.where("a <> b").distinct(), "pairs")
@@ -279,7 +313,6 @@ def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps:
         open_ = np.flatnonzero(open_)
         if len(open_):
             differ = np.bitwise_count(folded[later][open_] ^ folded[at]).sum(1, dtype=np.int64)
-            # common = (both - differences) / 2, and similar if 100 * common >= percent * (both - common)
             near = (100 + percent) * (both[open_] - differ) >= 2 * percent * both[open_]
             found += [(ids[at], ids[at + 1 + k]) for k in open_[near].tolist()]
     return found
