@@ -188,8 +188,9 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
                                  "subsets array<struct<key long, side int>>, bitmap binary"), "sets")
     # One set of each class stands for it; copies are mostly combined before the shuffle.
     classes = stage(sets.where("id is not null and size > 0").groupBy("digest").agg(F.min("id").alias("id")), "classes")
-    first = sets.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id", "digest"])
-    links = _subset_links(first.where(F.size("subsets") > 0)).unionByName(_list_links(docs, first, make, percent))
+    of_classes = lambda *columns: sets.select("digest", "id", *columns).join(classes, ["digest", "id"], "left_semi")
+    links = (_subset_links(of_classes("subsets").where(F.size("subsets") > 0))
+             .unionByName(_list_links(docs, of_classes("size", "keys"), of_classes("size", "bitmap"), make, percent)))
     found = stage(classes.select("digest", "id").join(components(links), F.col("id") == F.col("node"), "left")
                   .select("digest", F.coalesce("component", "id").alias("component")), "components")
     # Rows that share an id are one node even where their texts differ.
@@ -208,15 +209,19 @@ def _subset_links(classes: DataFrame) -> DataFrame:
             .unionByName(met.select(F.col("small").alias("a"), F.col("large").alias("b"))))
 
 
-def _list_links(docs: DataFrame, sets: DataFrame, make: SetMaker, percent: int) -> DataFrame:
+def _list_links(docs: DataFrame, sets: DataFrame, bitmaps: DataFrame, make: SetMaker, percent: int) -> DataFrame:
     own_list, mark = Window.partitionBy("key"), F.xxhash64("id")
-    members = stage(sets.select("id", F.explode("keys").alias("key"))
+    by_size = own_list.orderBy("size")
+    # Only sets with another of similar size in the list can link there.
+    members = stage(sets.select("id", "size", F.explode("keys").alias("key"))
+                    .withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
+                    .where(f"100 * below >= {percent} * size or 100 * size >= {percent} * above")
                     .withColumns({"n": F.count("*").over(own_list), "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
-                    .where("n > 1"), "members")
+                    .where("n > 1").drop("below", "above", "size"), "members")
     # Many lists hold the same sets; one of them is enough.
     lists = members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
     members = stage(members.join(lists, "key").select("key", "id", "n")
-                    .join(sets.select("id", "size", "bitmap"), "id"), "members")
+                    .join(bitmaps.select("id", "size", "bitmap").where("bitmap is not null"), "id"), "members")
 
     def test_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))

@@ -39,19 +39,22 @@ def codes(dimensions: int, words: int, seed: int = 5) -> tuple[np.ndarray, np.nd
     return halves[0], halves[1]
 
 
-def filters_of(unit: np.ndarray, words: int, expected: float) -> list[np.ndarray]:
-    """For each unit vector, the filters it exceeds the threshold of, about
-    ``expected`` of the ``words ** 2``, and in any case its best one."""
-    first, second = codes(unit.shape[1], words)
-    least = NormalDist().inv_cdf(1 - expected / words ** 2) / np.sqrt(unit.shape[1])
-    found = []
-    for a, b in zip(unit[:, :first.shape[1]] @ first.T, unit[:, first.shape[1]:] @ second.T):
-        order = np.argsort(-b)
-        reach = np.searchsorted(-b[order], a - least, side="right")  # how many of b each of a combines with
-        rows = np.repeat(np.arange(words), reach)
-        columns = order[np.arange(len(rows)) - np.repeat(np.cumsum(reach) - reach, reach)]
-        found.append(np.unique(np.append(rows * words + columns, int(np.argmax(a)) * words + order[0])))
-    return found
+def filters_of(unit: np.ndarray, words: int, expected: int) -> np.ndarray:
+    """The filters, of all ``words ** 2``, that a unit vector leans towards
+    by more than the threshold that ``expected`` of them exceed on average.
+
+    For a vector that fewer filters lie near to, the threshold is its own:
+    what its ``expected`` best ones reach.
+    """
+    first, second = codes(len(unit), words)
+    a, b = first @ unit[:first.shape[1]], second @ unit[first.shape[1]:]
+    by_a, by_b = np.argsort(-a), np.argsort(-b)
+    best = np.sort((a[by_a[:expected], None] + b[by_b[:expected]]).ravel())[-expected]
+    least = min(best - 1e-12, NormalDist().inv_cdf(1 - expected / words ** 2) / len(unit) ** 0.5)
+    reach = np.searchsorted(-b[by_b], a - least, side="right")  # how many of b each of a combines with
+    rows = np.repeat(np.arange(words), reach)
+    columns = by_b[np.arange(len(rows)) - np.repeat(np.cumsum(reach) - reach, reach)]
+    return np.sort(rows * words + columns)
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, *, id_col: str = "vec_id",
@@ -82,21 +85,21 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, *, id_col:
             for vector in batch.column(1):
                 x = np.array(vector.as_py(), float)
                 x /= np.abs(x).max()
-                found.append(filters_of((x / np.linalg.norm(x))[None], words, expected_filters)[0])
+                found.append(filters_of(x / np.linalg.norm(x), words, expected_filters))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
                                              names=[*batch.schema.names, "filters"])
 
     kind = distinct.schema["vector"].dataType.simpleString()
     placed = stage(distinct.mapInArrow(place, f"`group` string, vector {kind}, id long, copies long, filters array<long>"),
                    "vectors")
-    entries = placed.withColumn("filter", F.explode("filters")).withColumn("size", F.size("vector"))
     bucket = ["group", "size", "filter"]
+    entries = placed.select("id", "group", F.size("vector").alias("size"), F.explode("filters").alias("filter"))
     shared = entries.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    split = (entries.join(shared, bucket).withColumn("own", own)
+    split = (entries.join(shared, bucket).withColumn("own", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("group", "size", "filter", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+             .join(placed.select("id", "group", "copies", "vector", "filters"), ["id", "group"])
+             .select(*bucket, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      "own", "id", "copies", "vector", "filters"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
