@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from cinestat.schema import NAME_SEPARATOR
 
 # Release dates the catalogue accepts: a year, a year and month, or a full day.
-RELEASE_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
+RELEASE_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z"
 
 
 def literal(text: str) -> str:

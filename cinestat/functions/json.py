@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cinestat.schema import RECORD_SCHEMA
 
@@ -17,41 +17,32 @@ NO_ID = "no_id"
 
 
 def parse_body(body: Column, schema: StructType = RECORD_SCHEMA) -> Column:
-    """The body's JSON object read with the declared ``schema``.
+    """The JSON values of the body, read as records of the declared ``schema``.
 
-    A field whose value does not fit its type is null on its own; the other
-    fields are kept.  A body that is not a JSON object gives null fields.
+    The body is read as the inside of an array, so text after an object, or a
+    second one, shows: see ``one_object``.  A field whose value does not fit
+    its type is null on its own; the other fields are kept.
     """
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema),
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
 
 
-def is_blank(body: Column) -> Column:
-    return body.isNull() | (F.btrim(body, F.lit(_WHITESPACE)) == "")
+def one_object(parsed: Column) -> Column:
+    """The record if the parsed body is exactly one JSON object, else null."""
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
-def is_one_object(body: Column, parsed_id: Column) -> Column:
-    """True when ``body`` is one complete JSON object.
-
-    The text must start with '{' and end with '}'.  A syntax error anywhere
-    leaves every parsed field null, so a parsed id proves the object complete;
-    only bodies without one are parsed again, generically, to tell an object
-    lacking an id from broken text.
-    """
-    trimmed = F.btrim(body, F.lit(_WHITESPACE))
-    generic = F.from_json(body, "map<string,string>", {"allowNonNumericNumbers": "true"})
-    return (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & (parsed_id.isNotNull() | generic.isNotNull())
-    )
+def is_blank(body: Column) -> Column:
+    return body.isNull() | (F.btrim(body, F.lit(_WHITESPACE)) == "")
 
 
-def rejection_reason(body: Column, parsed_id: Column) -> Column:
+def rejection_reason(body: Column, parsed: Column) -> Column:
     """'empty', 'malformed' or 'no_id' for an unusable body, else null."""
+    record = one_object(parsed)
     return (
         F.when(is_blank(body), F.lit(EMPTY))
-        .when(~is_one_object(body, parsed_id), F.lit(MALFORMED))
-        .when(parsed_id.isNull(), F.lit(NO_ID))
+        .when(record.isNull(), F.lit(MALFORMED))
+        .when(record["id"].isNull(), F.lit(NO_ID))
     )
 
 

@@ -19,19 +19,17 @@ def rank(
     """The ``n`` films with the highest (or lowest) ``by``, ties by smaller id.
 
     Films with a null score are left out; ``min_budget`` and ``min_votes`` are
-    inclusive floors on ``budget_musd`` and ``vote_count``.  NaN ranks above
+    inclusive floors on ``budget_musd`` and ``vote_count``, skipped where the
+    source has no such column.  NaN ranks above
     every number.  Sort plus limit plans as a top-k in every task followed by
     one merge of ``n`` rows per task, never a global sort.
     """
     if by not in df.columns:
         raise ValueError(f"missing column: {by}")
     floors = [(min_budget, "budget_musd"), (min_votes, "vote_count")]
-    for floor, col in floors:
-        if floor is not None and col not in df.columns:
-            raise ValueError(f"missing column: {col}")
     kept = df.where(F.col(by).isNotNull())
     for floor, col in floors:
-        if floor is not None:
+        if floor is not None and col in df.columns:
             kept = kept.where(F.col(col) >= F.lit(floor))
     score = F.col(by).asc() if ascending else F.col(by).desc()
     cols = [c for c in RANKING_COLUMNS if c in df.columns]

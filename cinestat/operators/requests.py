@@ -14,24 +14,24 @@ def requested_ids(requests: DataFrame, col: str = "film_id") -> DataFrame:
 def select_requested(raw: DataFrame, requests: DataFrame, col: str = "film_id") -> DataFrame:
     """Records whose id was requested, each as often as it was landed.
 
-    A semi join never multiplies a record by repeated requests; adaptive
-    execution broadcasts the id list when its measured size allows and
-    otherwise shuffles both sides.
+    A semi join never multiplies a record by repeated requests.  The list is
+    joined as it is: making it distinct would put an aggregate between the
+    shuffle and the join, and adaptive execution could then no longer split
+    the partition of a film that was landed very often.
     """
-    return raw.join(requested_ids(requests, col), "id", "left_semi")
+    asked = requests.where(F.col(col).isNotNull()).select(F.col(col).alias("id"))
+    return raw.join(asked, "id", "left_semi")
 
 
 def request_coverage(requests: DataFrame, raw: DataFrame, col: str = "film_id") -> DataFrame:
     """``film_id, found``: each distinct requested id and whether any landed
     record has it.  Ids 0 and negatives are treated like any other.
 
-    Landed ids are first semi-joined with the request list, so only records
-    of requested films survive the scan; both joins then have a side no
-    larger than the request list, which adaptive execution broadcasts when
-    its measured size allows.
+    Landed ids are made distinct first, mostly before they are shuffled, so
+    a film landed very often is one row in the join.
     """
     wanted = requested_ids(requests, col)
-    found = raw.select("id").join(wanted, "id", "left_semi").distinct().withColumn("_found", F.lit(True))
+    found = raw.where("id is not null").select("id").distinct().withColumn("_found", F.lit(True))
     return wanted.join(found, "id", "left").select(
         F.col("id").alias("film_id"), F.coalesce(F.col("_found"), F.lit(False)).alias("found")
     )
@@ -41,13 +41,12 @@ def list_coverage(requests: DataFrame, raw: DataFrame, clean: DataFrame) -> Data
     """Per fetch list: distinct requested ids, how many have a landed record
     and how many a clean catalogue row; by list name.
 
-    ``clean`` is the catalogue (it may be built from the requested records
-    only).  Every join has a side no larger than the request list.
+    ``clean`` is the catalogue.  Landed ids are made distinct before they are
+    joined.
     """
     asked = requests.where(F.col("film_id").isNotNull()).select("list_name", F.col("film_id").alias("id")).distinct()
-    wanted = asked.select("id").distinct()
-    landed = raw.select("id").join(wanted, "id", "left_semi").distinct().withColumn("_landed", F.lit(1))
-    listed = clean.select("id").join(wanted, "id", "left_semi").withColumn("_clean", F.lit(1))
+    landed = raw.where("id is not null").select("id").distinct().withColumn("_landed", F.lit(1))
+    listed = clean.select("id").withColumn("_clean", F.lit(1))
     return (
         asked.join(landed, "id", "left")
         .join(listed, "id", "left")

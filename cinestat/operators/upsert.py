@@ -12,10 +12,11 @@ a landed record and a larger feed offset wins.  Because merging keeps the
 newest version per id, it is idempotent and order-free: replaying a batch of
 versions, or merging batches out of order, gives the same state.
 
-The state is stored as Parquet partitioned by a hash bucket of the id.  A
-merge reads and rewrites only the buckets its versions touch (dynamic
-partition overwrite), so the cost of a merge follows the size of the batch,
-not of the catalogue; untouched buckets keep their files.
+The state is stored as a folder of parts, one for each batch of versions, and
+a reader takes the newest version per id over all of them.  A merge only adds
+a part of its own, so its cost follows the batch, nothing that is being read
+is ever replaced, and a merge that failed at any point can be run again.
+``compact`` folds the parts so far into one, which readers then start from.
 """
 
 from __future__ import annotations
@@ -24,18 +25,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from cinestat.operators.cleaning import row_local_clean
 from cinestat.schema import CLEAN_COLUMNS, LANDED_SCHEMA, RELEASED
 from cinestat.sources import files
-from cinestat.sources.staging import staged
 
 LANDED = 0
 FEED = 1
 
 VERSION_COLUMNS = ("fetched_at", "source", "feed_offset", "valid")
-STATE_BUCKETS = 64
+PART, COMPACTED = "part", "whole"
 
 
 def versions(records: DataFrame, source: int) -> DataFrame:
@@ -81,113 +81,51 @@ def catalog_of(state: DataFrame) -> DataFrame:
     return state.where(F.col("valid")).select(*CLEAN_COLUMNS)
 
 
-def bucket_of(id_col, buckets: int = STATE_BUCKETS):
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
-
-
-LAYOUT = "_layout"
-
-
-def write_state(state: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Write a whole state, replacing what was at ``path``.
-
-    The bucket count is recorded beside the buckets (a one-row table in
-    ``_layout``, which readers of the state skip), so later merges assign
-    ids to the same buckets whatever they are asked for.
-    """
-    spark = state.sparkSession
-    (
-        state.withColumn("bucket", bucket_of(F.col("id"), buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, LAYOUT)
-    )
-
-
-def state_buckets(spark: SparkSession, path: str, default: int = STATE_BUCKETS) -> int:
-    """The bucket count the state at ``path`` was written with."""
-    layout = os.path.join(path, LAYOUT)
-    if not files.is_complete(spark, layout):
-        return default
-    return int(spark.read.parquet(layout).first()["buckets"])
-
-
 def state_schema(spark: SparkSession) -> StructType:
-    """Columns of a stored state: a version row plus its bucket."""
-    empty = spark.createDataFrame([], LANDED_SCHEMA)
-    return versions(empty, LANDED).schema.add("bucket", IntegerType())
+    """Columns of a stored version."""
+    return versions(spark.createDataFrame([], LANDED_SCHEMA), LANDED).schema
 
 
-def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The stored state; its schema is declared, so an empty state reads as
-    no rows."""
-    return spark.read.schema(schema or state_schema(spark)).parquet(path)
+def state_parts(spark: SparkSession, path: str, before: int | None = None) -> list[tuple[int, str]]:
+    """Number and folder of the complete parts that make up the state, from
+    the latest compacted one on; with ``before``, of those with lower numbers."""
+    found = []
+    for name in files.child_names(spark, path):
+        kind, _, number = name.partition("-")
+        if kind in (PART, COMPACTED) and (before is None or int(number) < before):
+            if files.is_complete(spark, os.path.join(path, name)):
+                found.append((int(number), kind == COMPACTED, os.path.join(path, name)))
+    start = max([f[:2] for f in found if f[1]], default=(-1, False))
+    return [(number, folder) for number, compacted, folder in sorted(found) if (number, compacted) >= start]
 
 
-def with_bucket(updates: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    return updates.withColumn("bucket", bucket_of(F.col("id"), buckets))
+def read_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest stored version of every id; no rows before the first merge."""
+    parts = [folder for _, folder in state_parts(spark, path, before)]
+    schema = state_schema(spark)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return newest_per_id(spark.read.schema(schema).parquet(*parts))
 
 
-def touched_buckets(updates: DataFrame) -> list[int]:
-    """The buckets holding an id of ``updates`` (at most ``STATE_BUCKETS``)."""
-    return sorted(r["bucket"] for r in updates.select("bucket").distinct().collect())
-
-
-def current_versions(spark: SparkSession, path: str, touched: list[int], schema=None) -> DataFrame:
-    """The stored versions of the touched buckets, partitions pruned."""
-    return read_state(spark, path, schema).where(F.col("bucket").isin(touched))
-
-
-def merge_buckets(current: DataFrame, updates: DataFrame, path: str) -> None:
-    """Merge stored versions and updates of the same buckets and write the
-    touched buckets back, with a single shuffle.
-
-    The bucket is a function of the id, so one exchange on the bucket both
-    groups each id for the newest-version window and gives every bucket one
-    writer task (one file per bucket).  A merged pair holds at most two
-    versions per id, so no map-side reduction is lost.
-    """
-    window = Window.partitionBy("bucket", "id").orderBy(*newest_first())
-    merged = (
-        current.unionByName(updates)
-        .repartition("bucket")
-        .withColumn("_rank", F.row_number().over(window))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def merge_versions(
-    spark: SparkSession, path: str, updates: DataFrame, buckets: int = STATE_BUCKETS
-) -> list[int]:
+def merge_versions(spark: SparkSession, path: str, updates: DataFrame, number: int | None = None) -> None:
     """Merge ``updates`` (version rows) into the state at ``path``.
 
     New ids are inserted, newer versions replace older ones and the rest is
-    untouched.  Ids go to the buckets the state was written with (``buckets``
-    only applies to a state without a recorded count).  The updates are reduced to one per id and staged once; only
-    the buckets holding an updated id (at most ``buckets`` numbers, listed so
-    the read is pruned to those partitions) are read, merged and rewritten
-    in place.  The rewrite reads the old files of those buckets before its
-    commit replaces them, so a lost executor only reruns tasks.  Returns the
-    touched buckets.
+    untouched.  ``number`` names the part to write; repeating a merge with
+    its number replaces that part alone.  By default it is the next one.
     """
-    buckets = state_buckets(spark, path, buckets)
-    with staged(with_bucket(newest_per_id(updates), buckets), "updates") as reduced:
-        touched = touched_buckets(reduced)
-        if touched:
-            merge_buckets(current_versions(spark, path, touched, reduced.schema), reduced, path)
-    return touched
+    if number is None:
+        number = max([n for n, _ in state_parts(spark, path)], default=-1) + 1
+    newest_per_id(updates).write.mode("overwrite").parquet(os.path.join(path, f"{PART}-{number}"))
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold all parts so far into one.  The parts it replaces are left for
+    readers that still use them; they may be deleted once none does."""
+    parts = state_parts(spark, path)
+    if len(parts) > 1:
+        read_state(spark, path).write.mode("overwrite").parquet(os.path.join(path, f"{COMPACTED}-{parts[-1][0]}"))
 
 
 def changed_versions(current: DataFrame, updates: DataFrame) -> DataFrame:

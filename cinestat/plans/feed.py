@@ -64,23 +64,21 @@ def request_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch list: requested ids, and how many landed and are catalogued."""
     reqs = read_requests(spark, data_dir)
     raw = read_records(spark, data_dir)
-    clean = clean_catalog(requests.select_requested(raw, reqs))
-    return requests.list_coverage(reqs, raw, clean)
+    return requests.list_coverage(reqs, raw, clean_catalog(raw))
 
 
 def requested_catalog_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Clean catalogue rows of the requested films, written as the clean table.
 
-    Records are narrowed to the requested ids before cleaning: cleaning keeps
-    the newest fetch per id, which only looks at rows of the same id, so the
-    narrowing changes no result and spares the de-duplication shuffle.  The
+    Records are cleaned first: that keeps one row per id, mostly before the
+    shuffle, so a film landed very often is one row in the join.  The
     found and missing id counts are written beside the table, in
     ``coverage``.
     """
     root = path or output_dir(spark, "requested_catalog_refresh", data_dir)
     reqs = read_requests(spark, data_dir)
     raw = read_records(spark, data_dir)
-    refreshed = clean_catalog(requests.select_requested(raw, reqs))
+    refreshed = requests.select_requested(clean_catalog(raw), reqs)
     sinks.write_table(refreshed, os.path.join(root, "clean"))
     counts = requests.request_coverage(reqs, raw).agg(
         F.count(F.when(F.col("found"), 1)).alias("found_ids"),

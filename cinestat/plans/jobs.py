@@ -136,10 +136,10 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_merge_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the catalogue state from the landed records, merge the feed's
-    versions into it in place, and return the resulting catalogue."""
+    versions into it, and return the resulting catalogue."""
     state_path = os.path.join(path or output_dir(spark, "catalog_merge_upsert", data_dir), "state")
     landed = upsert.versions(read_records(spark, data_dir), upsert.LANDED)
-    upsert.write_state(upsert.newest_per_id(landed), state_path)
+    upsert.merge_versions(spark, state_path, landed, number=0)
     delivered = upsert.versions(feed_versions(read_feed(spark, data_dir)), upsert.FEED)
-    upsert.merge_versions(spark, state_path, delivered)
+    upsert.merge_versions(spark, state_path, delivered, number=1)
     return upsert.catalog_of(upsert.read_state(spark, state_path))

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cinestat.functions.json import is_one_object, parse_body, present, rejection_reason
+from cinestat.functions.json import one_object, parse_body, present, rejection_reason
 from cinestat.schema import RECORD_SCHEMA
 
+ID_ONLY = StructType([RECORD_SCHEMA["id"]])
 FEED_KEYS = ("feed_offset", "fetched_at")
 
 
@@ -26,9 +28,8 @@ def parse_records(
     A body that is not one JSON object gives a row of null fields.  Repeats
     are kept.
     """
-    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body), schema).alias("_record"))
-    usable = is_one_object(F.col("_body"), F.col("_record.id"))
-    return parsed.select(*keep, F.when(usable, F.col("_record")).alias("_record")).select(
+    parsed = feed.select(*keep, parse_body(F.col(body), schema).alias("_parsed"))
+    return parsed.select(*keep, one_object(F.col("_parsed")).alias("_record")).select(
         *keep, *[F.col(f"_record.{name}").alias(name) for name in schema.fieldNames()]
     )
 
@@ -38,12 +39,11 @@ def parse_with_reason(feed: DataFrame, body: str = "body") -> DataFrame:
     ``reason`` (null for a usable record, else as in ``quarantine``) and the
     record's fields (null unless the body is one JSON object)."""
     keep = ("feed_offset", "film_id", "fetched_at")
-    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_record"))
-    record_id = F.col("_record.id")
+    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_parsed"))
     return parsed.select(
         *keep,
-        rejection_reason(F.col("_body"), record_id).alias("reason"),
-        F.when(is_one_object(F.col("_body"), record_id), F.col("_record")).alias("_record"),
+        rejection_reason(F.col("_body"), F.col("_parsed")).alias("reason"),
+        one_object(F.col("_parsed")).alias("_record"),
     ).select(*keep, "reason", *[F.col(f"_record.{name}").alias(name) for name in RECORD_SCHEMA.fieldNames()])
 
 
@@ -56,18 +56,17 @@ def quarantine(feed: DataFrame, body: str = "body") -> DataFrame:
     parsed once.
     """
     parsed = feed.select("feed_offset", "film_id", "fetched_at", F.col(body).alias("_body"),
-                         parse_body(F.col(body)).getField("id").alias("_id"))
+                         parse_body(F.col(body), ID_ONLY).alias("_parsed"))
     return parsed.select(
-        "feed_offset", "film_id", "fetched_at", present(rejection_reason(F.col("_body"), F.col("_id"))).alias("reason")
+        "feed_offset", "film_id", "fetched_at", present(rejection_reason(F.col("_body"), F.col("_parsed"))).alias("reason")
     )
 
 
 def feed_versions(feed: DataFrame, keep: Sequence[str] = FEED_KEYS, body: str = "body", schema=RECORD_SCHEMA) -> DataFrame:
     """Parsed deliveries that carry a film id: the ``keep`` columns, then the
     record's fields.  Each body is parsed once."""
-    parsed = feed.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body), schema).alias("_record"))
-    record_id = F.col("_record.id")
-    usable = is_one_object(F.col("_body"), record_id) & record_id.isNotNull()
-    return parsed.select(*keep, present(F.when(usable, F.col("_record"))).alias("_record")).select(
+    parsed = feed.select(*keep, parse_body(F.col(body), schema).alias("_parsed"))
+    record = one_object(F.col("_parsed"))
+    return parsed.select(*keep, present(F.when(record["id"].isNotNull(), record)).alias("_record")).select(
         *keep, *[F.col(f"_record.{name}").alias(name) for name in schema.fieldNames()]
     )

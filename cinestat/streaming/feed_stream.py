@@ -8,13 +8,12 @@ checkpoint records which were processed.  Two sinks are offered:
   commits each batch exactly once through its own log), and
 * a catalogue sink (``foreachBatch``) that sets quarantined deliveries
   aside, keeps running group totals and upserts the newest version of each
-  film into the bucketed catalogue state of ``cinestat.operators.upsert``.
+  film into the catalogue state of ``cinestat.operators.upsert``.
 
-Every step of the catalogue sink can be replayed after a failure:
-quarantined rows and totals are written per batch id, replacing a partial
-earlier attempt; the change of each group's totals is derived from the
-stored versions *before* the merge and written once, before the merge runs;
-and merging newest versions is idempotent.
+Every step of the catalogue sink can be replayed after a failure: quarantined
+rows, totals and versions are written per batch id, replacing a partial
+earlier attempt and nothing else, and the change of each group's totals is
+derived from the versions of earlier batches.
 """
 
 from __future__ import annotations
@@ -72,17 +71,14 @@ def _complete_batches(spark: SparkSession, root: str) -> list[int]:
 class CatalogSink:
     """``foreachBatch`` sink that upserts feed versions into the catalogue.
 
-    Under ``root``: ``state`` (newest version per film, bucketed),
+    Under ``root``: ``state`` (versions per batch),
     ``quarantine`` (unusable deliveries per batch) and, per group totals
-    spec, ``deltas/<name>`` and ``totals/<name>`` (per batch).  ``buckets``
-    sets the state's bucket count when the first batch creates it; later
-    batches, and restarts, use the count recorded with the state.
+    spec, ``deltas/<name>`` and ``totals/<name>`` (per batch).
     """
 
-    def __init__(self, root: str, totals: Sequence[GroupTotals] = (), buckets: int = upsert.STATE_BUCKETS):
+    def __init__(self, root: str, totals: Sequence[GroupTotals] = ()):
         self.root = root
         self.totals = tuple(totals)
-        self.buckets = buckets
         self.state = os.path.join(root, "state")
         self.quarantine = os.path.join(root, "quarantine")
 
@@ -99,46 +95,32 @@ class CatalogSink:
             rejected = parsed.where(F.col("reason").isNotNull()).select("feed_offset", "film_id", "fetched_at", "reason")
             sinks.write_table(rejected, _batch_path(self.quarantine, batch_id))
             delivered = upsert.versions(parsed.where(F.col("reason").isNull()), upsert.FEED)
-            buckets = upsert.state_buckets(spark, self.state, self.buckets)
-            with staged(upsert.with_bucket(upsert.newest_per_id(delivered), buckets), "feed-updates") as updates:
+            with staged(upsert.newest_per_id(delivered), "feed-updates") as updates:
                 self._apply(spark, batch_id, updates)
         finally:
             parsed.unpersist()
 
     def _apply(self, spark: SparkSession, batch_id: int, updates: DataFrame) -> None:
-        touched = upsert.touched_buckets(updates)
-        has_state = files.is_complete(spark, self.state)
         for spec in self.totals:
-            self._write_deltas(spark, spec, batch_id, updates, touched if has_state else None)
-        if not has_state:
-            upsert.write_state(updates.drop("bucket"), self.state, self.buckets)
-        elif touched:
-            current = upsert.current_versions(spark, self.state, touched, updates.schema)
-            upsert.merge_buckets(current, updates, self.state)
+            self._write_deltas(spark, spec, batch_id, updates)
+        upsert.merge_versions(spark, self.state, updates, number=batch_id)
         for spec in self.totals:
             self._write_totals(spark, spec, batch_id, updates)
 
     def _delta_schema(self, spec: GroupTotals, updates: DataFrame) -> StructType:
         return add_up(contributions(updates, spec, 1), spec, drop_empty=False).schema
 
-    def _write_deltas(self, spark, spec, batch_id, updates, touched) -> None:
-        target = _batch_path(self._deltas(spec), batch_id)
-        if files.is_complete(spark, target):
-            return  # written by an earlier attempt of this batch, before its merge
-        if touched is None:
-            changed_old = updates.limit(0)
-            changed_new = updates
-        else:
-            current = upsert.current_versions(spark, self.state, touched, updates.schema)
-            changed = upsert.changed_versions(current.join(updates.select("id"), "id", "left_semi"), updates)
-            changed_new = changed.select(*updates.columns)
-            changed_old = changed.where(F.col("old_id").isNotNull()).select(
-                *[F.col(f"old_{c}").alias(c) for c in updates.columns]
-            )
+    def _write_deltas(self, spark, spec, batch_id, updates) -> None:
+        current = upsert.read_state(spark, self.state, before=batch_id).join(updates.select("id"), "id", "left_semi")
+        changed = upsert.changed_versions(current, updates)
+        changed_new = changed.select(*updates.columns)
+        changed_old = changed.where(F.col("old_id").isNotNull()).select(
+            *[F.col(f"old_{c}").alias(c) for c in updates.columns]
+        )
         rows = contributions(changed_old.where(F.col("valid")), spec, -1).unionByName(
             contributions(changed_new.where(F.col("valid")), spec, 1)
         )
-        sinks.write_table(add_up(rows, spec, drop_empty=False), target)
+        sinks.write_table(add_up(rows, spec, drop_empty=False), _batch_path(self._deltas(spec), batch_id))
 
     def _write_totals(self, spark, spec, batch_id, updates) -> None:
         schema = self._delta_schema(spec, updates)
@@ -146,7 +128,7 @@ class CatalogSink:
         previous = self._previous_snapshot(spark, spec, batch_id)
         if previous is not None:
             parts = spark.read.schema(schema).parquet(previous).unionByName(parts)
-        sinks.write_table(add_up(parts, spec, drop_empty=True).coalesce(1), _batch_path(self._snapshots(spec), batch_id))
+        sinks.write_table(add_up(parts, spec, drop_empty=True), _batch_path(self._snapshots(spec), batch_id))
 
     def _previous_snapshot(self, spark: SparkSession, spec: GroupTotals, batch_id: int) -> str | None:
         """The latest complete totals snapshot before ``batch_id``.
@@ -162,7 +144,7 @@ class CatalogSink:
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """The catalogue as of the last processed batch."""
-        if not files.is_complete(spark, self.state):
+        if not upsert.state_parts(spark, self.state):
             return None
         return upsert.catalog_of(upsert.read_state(spark, self.state))
 

@@ -50,5 +50,5 @@ def test_query_on_empty_tables(spark, empty_dir, name, query):
 @pytest.mark.parametrize("name,query", QUERIES, ids=[q[0] for q in QUERIES])
 def test_query_on_odd_tables(spark, odd_dir, name, query):
     df = query(spark, odd_dir)
-    assert df.count() >= 0
+    df.collect()
     assert len(df.columns) == len(set(df.columns))

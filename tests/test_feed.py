@@ -134,20 +134,32 @@ def test_merge_upsert_keeps_newest_version(spark, feed_dir, tmp_path):
     assert got == want
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path, feed_dir):
+def test_merges_replay_and_compact(spark, tmp_path, feed_dir):
     path = str(tmp_path / "state")
     landed = upsert.versions(spark.read.parquet(f"{feed_dir}/film_records.parquet"), upsert.LANDED)
-    upsert.write_state(upsert.newest_per_id(landed), path, buckets=16)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "state").iterdir() if p.is_dir()}
-    one = landed.where(F.col("id") == landed.select(F.min("id")).first()[0]).withColumn(
-        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")
-    )
-    touched = upsert.merge_versions(spark, path, one, buckets=16)
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "state").iterdir() if p.is_dir()}
-    assert len(touched) == 1
-    changed = {name for name in before if before[name] != after.get(name)}
-    assert changed == {f"bucket={touched[0]}"}
-    assert upsert.read_state(spark, path).count() == upsert.newest_per_id(landed).count()
+    upsert.merge_versions(spark, path, landed, number=0)
+    newer = landed.where("id % 7 = 0").withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    # A merge that stopped half way leaves a part without its marker, which readers skip.
+    newer.limit(3).write.parquet(f"{path}/part-1")
+    (tmp_path / "state" / "part-1" / "_SUCCESS").unlink()
+    assert upsert.read_state(spark, path).exceptAll(upsert.newest_per_id(landed)).isEmpty()
+    for _ in range(2):
+        upsert.merge_versions(spark, path, newer, number=1)
+    want = upsert.newest_per_id(landed.unionByName(newer)).collect()
+    assert sorted(map(str, upsert.read_state(spark, path).collect())) == sorted(map(str, want))
+    upsert.compact(spark, path)
+    assert [folder.rsplit("/", 1)[1] for _, folder in upsert.state_parts(spark, path)] == ["whole-1"]
+    assert sorted(map(str, upsert.read_state(spark, path).collect())) == sorted(map(str, want))
+
+
+def test_broken_deliveries_are_not_records(spark):
+    # Made-up bodies: text after an object, two objects, and not an object.
+    broken = ['{"id": 7} junk }', '{"id": 7} {"id": 8}', '{"id": 7}, {"id": 8}', "[]", "null", "7", '{"id": 7']
+    good = ['{"id": 7, "title": "A", "budget": "x"}', ' {"id": 7} ']
+    rows = [(k, k, body) for k, body in enumerate(broken + good)]
+    feed = spark.createDataFrame(rows, "feed_offset long, film_id long, body string").withColumn("fetched_at", F.current_timestamp())
+    assert [r["id"] for r in parse_records(feed).orderBy("feed_offset").collect()] == [None] * len(broken) + [7, 7]
+    assert {r["feed_offset"]: r["reason"] for r in quarantine(feed).collect()} == {k: "malformed" for k in range(len(broken))}
 
 
 def test_single_parse_agrees_with_quarantine_and_ingest(spark, feed_dir):
@@ -162,26 +174,6 @@ def test_single_parse_agrees_with_quarantine_and_ingest(spark, feed_dir):
     assert all((reason is None) == (record_id is not None) for reason, record_id, _ in both.values())
 
 
-def test_merge_shuffles_once(spark, tmp_path, feed_dir):
-    landed = upsert.versions(spark.read.parquet(f"{feed_dir}/film_records.parquet"), upsert.LANDED)
-    upsert.with_bucket(upsert.newest_per_id(landed), 8).write.parquet(str(tmp_path / "updates"))
-    updates = spark.read.parquet(str(tmp_path / "updates"))
-    captured = []
-
-    def keep_plan(writer, *args, **kwargs):
-        captured.append(writer._df._jdf.queryExecution().executedPlan().toString())
-
-    writer_type = type(updates.write)
-    original = writer_type.parquet
-    writer_type.parquet = keep_plan
-    try:
-        upsert.merge_buckets(updates, updates, str(tmp_path / "state"))
-    finally:
-        writer_type.parquet = original
-    assert captured[0].count("Exchange") == 1
-    assert "Exchange hashpartitioning(bucket" in captured[0]
-
-
 def test_arrival_days_are_utc_whatever_the_session_zone(spark, sf001):
     from cinestat.plans.feed import feed_arrival_lag
 
@@ -195,18 +187,6 @@ def test_arrival_days_are_utc_whatever_the_session_zone(spark, sf001):
     assert got == want
 
 
-def test_merge_keeps_the_recorded_bucket_count(spark, tmp_path, feed_dir):
-    path = str(tmp_path / "state")
-    landed = upsert.versions(spark.read.parquet(f"{feed_dir}/film_records.parquet"), upsert.LANDED)
-    upsert.write_state(upsert.newest_per_id(landed), path, buckets=8)
-    assert upsert.state_buckets(spark, path) == 8
-    newer = landed.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
-    touched = upsert.merge_versions(spark, path, newer, buckets=16)
-    assert max(touched) < 8
-    state = upsert.read_state(spark, path)
-    assert state.count() == state.select("id").distinct().count() == upsert.newest_per_id(landed).count()
-
-
 def _expected_scalar(value, dtype):
     if value is None:
         return None

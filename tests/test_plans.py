@@ -75,5 +75,4 @@ def test_feed_bodies_are_parsed_once(spark, sf001):
     feed = read_feed(spark, sf001)
     for df in (quarantine(feed), upsert.versions(feed_versions(feed), upsert.FEED)):
         text = plan_text(df)
-        # One parse with the record schema, one generic parse only for bodies without an id.
-        assert text.count("from_json") == 2
+        assert text.count("from_json") == 1

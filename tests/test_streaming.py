@@ -42,7 +42,7 @@ def feed_dir(request, data_root):
 
 def test_catalog_stream_survives_restarts(spark, feed_dir, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
-    sink = CatalogSink(root, (totals.FRANCHISES, totals.YEARS), buckets=8)
+    sink = CatalogSink(root, (totals.FRANCHISES, totals.YEARS))
     checkpoint = os.path.join(root, "checkpoint")
     for upto, per_trigger in ((1, None), (3, 1), (3, 1), (5, 2)):
         _land(feed_dir, landing, upto)
@@ -73,7 +73,7 @@ def parse_ok(body):
 def test_replayed_batch_changes_nothing(spark, feed_dir, tmp_path):
     feed = read_feed(spark, feed_dir)
     cut = feed.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
-    sink = CatalogSink(str(tmp_path), (totals.FRANCHISES,), buckets=8)
+    sink = CatalogSink(str(tmp_path), (totals.FRANCHISES,))
     sink(feed.where(F.col("feed_offset") <= cut), 0)
     later = feed.where(F.col("feed_offset") > cut)
     sink(later, 1)
@@ -110,7 +110,7 @@ def test_continuous_stream_picks_up_new_files(spark, tmp_path, data_root):
 
     feed_dir = f"{data_root}/sf0.01"
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
-    sink = CatalogSink(root, buckets=8)
+    sink = CatalogSink(root)
     _land(feed_dir, landing, 2)
     query = start_catalog_stream(spark, landing, sink, os.path.join(root, "checkpoint"), "1 second")
     try:
