@@ -13,15 +13,17 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.llm.bpe import Memo
-
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
+PART = 2 << 20  # characters of text handled at once
+LONG = 64  # letters beyond which a word is parsed by itself
 
 
 def suffix_automaton(words: list[str]) -> dict[int, int]:
@@ -81,6 +83,35 @@ def phrases(word: str, moves: dict[int, int]) -> int:
     return count + (state > 0)
 
 
+class Parser:
+    """Counts the phrases of many words at once, letter by letter."""
+
+    def __init__(self, moves: dict[int, int]):
+        self.moves = moves
+        self.keys = np.array(sorted(moves), np.int64)
+        self.targets = np.array([moves[key] for key in self.keys.tolist()], np.int64)
+
+    def _after(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The states reached, 0 where there is no transition."""
+        wanted = states << 21 | letters
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.targets[at], 0)
+
+    def counts(self, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``phrases`` of each word; the longest words come first."""
+        count, state = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        for k in range(int(sizes.max(initial=0))):
+            open_ = int(np.searchsorted(-sizes, -k))  # words with a letter at k
+            here = letters[starts[:open_] + k]
+            after = self._after(state[:open_], here)
+            cut = np.flatnonzero(after == 0)
+            again = self._after(np.zeros(len(cut), np.int64), here[cut])
+            count[cut] += (state[cut] > 0).astype(np.int64) + (again == 0)
+            after[cut] = again
+            state[:open_] = after
+        return count + (state > 0)
+
+
 class LanguageModel:
     """One suffix automaton per language, over (text, language) samples."""
 
@@ -90,32 +121,62 @@ class LanguageModel:
             words[language].update(LETTERS.findall(text.lower()))
         words = {language: found for language, found in words.items() if found}
         self.languages = sorted(words)
-        self.moves = [suffix_automaton([f" {w[:64]} " for w in sorted(words[x])]) for x in self.languages]
+        self.parsers = [Parser(suffix_automaton([f" {w[:64]} " for w in sorted(words[x])])) for x in self.languages]
         self.cost = [math.log2(2 + sum(map(len, words[x]))) for x in self.languages]
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "memo"}
-
-    def _packed(self, word: str) -> int:
-        """The phrase counts of a word's letters, 40 bits for each language;
-        marks and digits tell no language."""
-        runs = [f" {run} " for run in LETTERS.findall(word)]
-        return sum([phrases(run, moves) << 40 * k for k, moves in enumerate(self.moves) for run in runs])
+    def _phrases(self, words: list[str]) -> np.ndarray:
+        """The phrase counts of each word, a column for each language."""
+        counts = np.zeros((len(words), len(self.languages)), np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        long = int((sizes > LONG).sum())
+        for k in order[:long].tolist():
+            counts[k] = [phrases(f" {words[k]} ", parser.moves) for parser in self.parsers]
+        order = order[long:]
+        letters = np.frombuffer("".join([f" {words[k]} " for k in order.tolist()]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = sizes[order] + 2
+        for column, parser in enumerate(self.parsers):
+            counts[order, column] = parser.counts(letters, np.cumsum(sizes) - sizes, sizes)
+        return counts
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and how far ahead it is of the next: 0 for a tie, 1
-        at most.  Ties go to the name that sorts first."""
-        if not text or not self.languages or not LETTERS.search(text):
-            return UNKNOWN, 0.0
-        if "memo" not in self.__dict__:
-            self.memo = Memo(self._packed)
-        total = sum(map(self.memo.__getitem__, text.lower().split()))
-        costs = [(total >> 40 * k & (1 << 40) - 1) * cost for k, cost in enumerate(self.cost)]
+        """``predict_all`` of one text."""
+        return self.predict_all([text])[0]
+
+    def predict_all(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The language of each text and how far ahead it is of the next: 0
+        for a tie, 1 at most.  Ties go to the name that sorts first.
+
+        Marks and digits tell no language.  Each distinct word is parsed once.
+        """
+        found = [LETTERS.findall(text.lower()) if text and self.languages else [] for text in texts]
+        codes, words = pd.factorize(np.array([word for own in found for word in own], object))
+        sums = np.zeros((len(codes) + 1, len(self.languages)), np.int64)
+        np.cumsum(self._phrases(list(words))[codes], axis=0, out=sums[1:])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ends = np.cumsum(sizes)
+        totals = sums[ends] - sums[ends - sizes]
+        return [self._closest(total) if own else (UNKNOWN, 0.0) for own, total in zip(found, totals.tolist())]
+
+    def _closest(self, total: list[int]) -> tuple[str, float]:
+        costs = [count * cost for count, cost in zip(total, self.cost)]
         best = min(costs)
         second = min([c for k, c in enumerate(costs) if k != costs.index(best)], default=best * 2)
         return self.languages[costs.index(best)], 1 - best / second
 
 
+def in_parts(texts: pd.Series) -> Iterator[list[str | None]]:
+    """Runs of whole texts of about ``PART`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= PART:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score`` for each whole text.
 
@@ -126,6 +187,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(shared.value.predict, texts)), columns=["lang_pred", "score"])
+        found = [row for part in in_parts(texts) if part for row in shared.value.predict_all(part)]
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)

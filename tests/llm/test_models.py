@@ -28,6 +28,17 @@ def test_languages_of_unseen_texts(spark, documents):
     assert language.LanguageModel([]).predict("text") == ("und", 0.0)
 
 
+def test_words_parsed_together_are_cut_as_each_alone():
+    draw = random.Random(2)
+    model = language.LanguageModel([(text_in(x, draw), x) for x in SYLLABLES for _ in range(5)])
+    words = ["".join(draw.choices("kalomischungé你", k=draw.choice([1, 2, 5, 9, 64, 65, 300]))) for _ in range(400)]
+    alone = [[language.phrases(f" {word} ", parser.moves) for parser in model.parsers] for word in words]
+    assert model._phrases(words).tolist() == alone
+    texts = [None, "", "12 _", " ".join(words), *words, words[0]]
+    assert model.predict_all(texts) == [model.predict(text) for text in texts]
+    assert model.predict_all([]) == []
+
+
 def test_suffix_automaton_reads_exactly_the_substrings():
     words = ["banana", "bandana", "nab", "anna"]
     moves = language.suffix_automaton(words)
