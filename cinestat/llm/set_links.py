@@ -185,10 +185,12 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
                     names=["id", "size", "digest", "keys", "subsets", "bitmap"])
 
     sets = stage(docs.mapInArrow(describe, "id long, size int, digest binary, keys array<long>, "
-                                 "subsets array<struct<key long, side int>>, bitmap binary"), "sets")
-    # One set of each class stands for it; copies are mostly combined before the shuffle.
-    classes = stage(sets.where("id is not null and size > 0").groupBy("digest").agg(F.min("id").alias("id")), "classes")
-    of_classes = lambda *columns: sets.select("digest", "id", *columns).join(classes, ["digest", "id"], "left_semi")
+                                 "subsets array<struct<key long, side int>>, bitmap binary")
+                 .withColumn("row", F.monotonically_increasing_id()), "sets")
+    # One row of each class stands for it, also where rows are repeated; copies are mostly combined before the shuffle.
+    classes = stage(sets.where("id is not null and size > 0").groupBy("digest")
+                    .agg(F.min(F.struct("id", "row")).alias("first")).select("digest", "first.*"), "classes")
+    of_classes = lambda *columns: sets.select("row", "id", *columns).join(classes.select("row"), "row", "left_semi")
     links = (_subset_links(of_classes("subsets").where(F.size("subsets") > 0))
              .unionByName(_list_links(docs, of_classes("size", "keys"), of_classes("size", "bitmap"), make, percent)))
     found = stage(classes.select("digest", "id").join(components(links), F.col("id") == F.col("node"), "left")
@@ -210,18 +212,18 @@ def _subset_links(classes: DataFrame) -> DataFrame:
 
 
 def _list_links(docs: DataFrame, sets: DataFrame, bitmaps: DataFrame, make: SetMaker, percent: int) -> DataFrame:
-    own_list, mark = Window.partitionBy("key"), F.xxhash64("id")
+    own_list, mark = Window.partitionBy("key"), F.xxhash64("row")
     by_size = own_list.orderBy("size")
     # Only sets with another of similar size in the list can link there.
-    members = stage(sets.select("id", "size", F.explode("keys").alias("key"))
+    members = stage(sets.select("row", "size", F.explode("keys").alias("key"))
                     .withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
                     .where(f"100 * below >= {percent} * size or 100 * size >= {percent} * above")
                     .withColumns({"n": F.count("*").over(own_list), "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
                     .where("n > 1").drop("below", "above", "size"), "members")
     # Many lists hold the same sets; one of them is enough.
     lists = members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
-    members = stage(members.join(lists, "key").select("key", "id", "n")
-                    .join(bitmaps.select("id", "size", "bitmap").where("bitmap is not null"), "id"), "members")
+    members = stage(members.join(lists, "key").select("key", "row", "n")
+                    .join(bitmaps.where("bitmap is not null"), "row").drop("row"), "members")
 
     def test_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -293,7 +295,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) ->
                                                  names=["id", "elements"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    elements = stage(docs.join(wanted, "id", "left_semi").select("id", "text")
+    elements = stage(docs.join(wanted, "id", "left_semi").select("id", "text").distinct()
                      .mapInArrow(of_texts, "id long, elements array<long>"), "elements")
     both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
             .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")

@@ -54,6 +54,21 @@ def test_ngram_join_finds_every_link(spark, documents, words, percent):
     assert found == {k: (len(s), expected[k]) for k, s in sets.items()}
 
 
+def test_repeated_rows_keep_their_links(spark):
+    draw = random.Random(8)
+    rows = []
+    for family in range(12):
+        base = [f"{family}w{k}" for k in range(60)]
+        for _ in range(6):
+            base = list(base)
+            base[draw.randrange(len(base))] = f"edit{draw.randint(0, 9)}"
+            rows.append((len(rows), " ".join(base)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once, twice = ({(r["id"], r["component"]) for r in ngram_join.near_duplicates(t, words=1).collect()}
+                   for t in (table, table.union(table)))
+    assert once == twice and len({component for _, component in once}) < len(rows)
+
+
 def test_ngram_join_handles_odd_tables(documents):
     assert ngram_join.near_duplicates(documents.where("false")).collect() == []
     found = {r["id"]: r["component"] for r in ngram_join.near_duplicates(documents).collect()}
