@@ -14,3 +14,11 @@ def table(spark, rows):
 def test_texts_stay_where_no_language_is_known(spark):
     docs = table(spark, [(1, "Ein Text"), (2, "one more"), (3, "日本語"), (4, "12 34"), (5, None), (6, "")])
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {1, 2, 3}
+
+
+def test_one_row_of_each_class_of_copies_stays(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    docs = table(spark, [(1, one), (2, one), (2, two), (3, three), (3, three), (None, four), (None, four), (None, one), (7, four)])
+    found = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, one), (2, two), (3, three), (7, four)]
