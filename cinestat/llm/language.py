@@ -121,7 +121,7 @@ class LanguageModel:
             words[language].update(LETTERS.findall(text.lower()))
         words = {language: found for language, found in words.items() if found}
         self.languages = sorted(words)
-        self.parsers = [Parser(suffix_automaton([f" {w[:64]} " for w in sorted(words[x])])) for x in self.languages]
+        self.parsers = [Parser(suffix_automaton([f" {w} " for w in sorted(words[x])])) for x in self.languages]
         self.cost = [math.log2(2 + sum(map(len, words[x]))) for x in self.languages]
 
     def _phrases(self, words: list[str]) -> np.ndarray:

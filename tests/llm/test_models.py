@@ -39,6 +39,13 @@ def test_words_parsed_together_are_cut_as_each_alone():
     assert model.predict_all([]) == []
 
 
+def test_long_runs_of_letters_count_whole():
+    draw = random.Random(3)
+    runs = {name: "".join(draw.choices(letters, k=900)) for name, letters in (("aa", "日本語文字"), ("bb", "日本語文字"))}
+    model = language.LanguageModel([(text, name) for name, text in runs.items()])
+    assert all(model.predict(text[k:k + 60])[0] == name for name, text in runs.items() for k in range(0, 840, 60))
+
+
 def test_suffix_automaton_reads_exactly_the_substrings():
     words = ["banana", "bandana", "nab", "anna"]
     moves = language.suffix_automaton(words)
