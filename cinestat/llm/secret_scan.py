@@ -1,7 +1,9 @@
 """Finding credentials in text, with a random forest against false alarms.
 
-Any run of 12 or more key-like characters with a digit, and any of 16 or more
-capitals, is a candidate.  Most
+Whatever follows a credential's name and ``=`` or ``:`` is a candidate, at any
+length and of any characters: the whole quoted value, or all up to the next
+space.  Elsewhere any run of 12 or more key-like characters with a digit, and
+any of 16 or more capitals, is one.  Most
 are harmless: numbers, checksums, addresses, names of files.  A forest of
 decision trees tells them apart by length, changes between kinds of
 characters, how much of the candidate ordinary syllables cover, whether it is
@@ -23,11 +25,18 @@ _RUN = r"[A-Za-z0-9_+/\-]"
 CANDIDATE = re.compile(rf"(?<!{_RUN})[A-Za-z_+/\-]*+\d{_RUN}*=*|(?<!{_RUN})[A-Z]{{16,}}(?!{_RUN})")
 LEAST = 12
 NAMES = re.compile(r"(?i)(?:passw(?:or)?d|pwd|secret|token|credential|api_?key|access_?key|auth|bearer|private)")
+SETS = re.compile(r"(?:=>|:=|[=:])[ \t]*+(?:(?i:bearer|basic) +)?")
+NAMED = re.compile(rf"{NAMES.pattern}[\w\-]*[\"'`\])]*[ \t]*$")
+QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])++)\1""")
+UNSPACED = re.compile(r"""["'`]?(\S+)""")
+# What stands where a value would: settings, types, references to a value kept elsewhere, and calls.
+STAND_IN = re.compile(r"(?i)(?:null|none|nil|true|false|yes|no|on|off|string|str|int|text|password|required|optional|undefined|"
+                      r"\*+|x{3,}|\.{3}|<.*|\$.*|\{.*|%.*|\[.*|[\w.]+[(\[].*)$")
 HARMLESS = re.compile(r"(?i)(?:commit|sha\d*|md5|checksum|digest|hash|uuid|isbn|card|order|phone|tel|version|build|id)\b")
 # Frequent letter pairs of European languages.
 SYLLABLES = set("th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi "
                 "ri ro ic ne ea ra ce li ch ll be ma si om ur qu ei ie un el la os".split())
-FEATURES = 14
+FEATURES = 19
 
 Finding = tuple[str, str, str]  # text before, candidate, text after
 
@@ -46,7 +55,9 @@ def features(before: str, found: str, after: str) -> list[float]:
             float(all(c in string.hexdigits for c in found)), float(bool(NAMES.search(near + " " + found[:12]))),
             float(bool(HARMLESS.search(near))), float(near.rstrip(" \"'")[-1:] in ("=", ":")),
             float(near[-1:] in (".", "/", "@", "\\") or near[-3:] == "://" or after[:1] in (".", "@") and after[1:2].isalnum()),
-            float(found.count("/") + found.count("-") >= 3), float(found[:4].isupper() and found[:4].isalpha())]
+            float(found.count("/") + found.count("-") >= 3), float(found[:4].isupper() and found[:4].isalpha()),
+            float(near[-1:] in ("\"", "'", "`")), float(near[-1:] in ("=", ":")), float(bool(re.search(r"(?i)passw|pwd", near))),
+            float(found.count(" ")), float(bool(STAND_IN.match(found)))]
 
 
 class Forest:
@@ -116,12 +127,26 @@ def reviewed_findings(count: int = 3000, seed: int = 1) -> list[tuple[Finding, i
     hexed = lambda n: some("0123456789abcdef", n)
     word = lambda: "".join(draw.choice(sorted(SYLLABLES), draw.integers(1, 5)))
     number = lambda n: some(string.digits, n)
+    passwords, keys = ("password", "passwd", "pwd", "db_password"), ("token", "api_key", "secret", "auth", "client_secret")
+    signs = "!@#$%&*-_.?"
+
+    def chosen() -> str:
+        """A password as people make them up: words, digits and signs."""
+        letters = list(pick(word() + word(), some(mixed, draw.integers(2, 10))))
+        for _ in range(draw.integers(0, 4)):
+            letters.insert(draw.integers(0, len(letters) + 1), some(signs, 1))
+        made = "".join(letters)
+        return made.capitalize() if draw.integers(0, 2) else made + number(draw.integers(1, 5))
+
     real = [
         lambda: (pick("token", "api_key", "secret", "auth") + pick(" = \"", "=", ": ", "=\""), hexed(pick(32, 40, 64))),
         lambda: ("", pick("password", "passwd", "pwd", "secret") + "=" + pick(hexed(18), some(mixed, 14))),
         lambda: (pick("", "key ", "aws "), pick("AKIA", "ASIA") + some(upper, 16)),
         lambda: (pick("", "token "), pick("ghp_", "sk_live_", "xoxb-") + some(mixed, 36)),
         lambda: (pick("secret_access_key = ", "bearer ", "private key: "), some(mixed + "+/", 40)),
+        lambda: (pick(*passwords) + pick("=", ": ", " = ", "=\"", ": \"", " = '"), chosen()),
+        lambda: (pick(*passwords) + pick("=", "=\"", ": \"", " = '"), word() + word() + word()),
+        lambda: (pick(*keys) + pick("=", " = \"", "=\"", ": \"", ": '"), some(pick(mixed, string.ascii_lowercase), draw.integers(12, 40))),
     ]
     false = [
         lambda: (pick("", "card ", "order "), number(draw.integers(12, 20))),
@@ -132,26 +157,61 @@ def reviewed_findings(count: int = 3000, seed: int = 1) -> list[tuple[Finding, i
         lambda: (pick("from ", "on "), "-".join((number(4), number(2), number(2))) + pick("", "T" + number(6))),
         lambda: (pick("", "tel "), "+" + number(2) + "-" + number(3) + "-" + number(7)),
         lambda: ("", "".join(word() for _ in range(5)).upper() + pick("", number(2))),
+        lambda: (pick(*passwords, *keys) + pick(": ", " = "), word() + word()),
+        lambda: (pick(*keys) + pick(": \"", " = \""), " ".join(word() for _ in range(draw.integers(2, 9)))),
+        lambda: (pick(*passwords, *keys) + pick("=", ": ", " = ", ": \""), pick(
+            "null", "none", "true", "false", "string", "required", "optional", "********", "xxxx", "...", f"<{word()}>",
+            f"${{{word().upper()}}}", f"${word().upper()}", f"{{{{{word()}}}}}", f"{word()}_{word()}({word()})", f"os.environ['{word()}']")),
+        lambda: (pick("tokens", "max_tokens", "token_count", "auth_id") + pick("=", ": ", " = "), number(draw.integers(1, 6))),
     ]
     found = []
     for k in range(count):
         label = k % 2
         lead, candidate = (real if label else false)[draw.integers(len(real if label else false))]()
-        if label and "=" in candidate:  # the scan's candidate starts after the name
+        if label and not lead and "=" in candidate:  # the scan's candidate starts after the name
             name, candidate = candidate.split("=", 1)
             lead = name + "="
-        if len(candidate) >= LEAST:
+        if len(candidate) >= LEAST or NAMES.search(lead):
             found.append(((f"{word()} {word()} {lead}", candidate, pick("\"", " ", ".", "\n", ",") + word()), label))
     return found
 
 
+def named_values(text: str) -> list[tuple[int, int]]:
+    """Where the values after credentials' names begin and end.  A value
+    without quotes also ends where the next name begins."""
+    heads = []
+    for sets in SETS.finditer(text):
+        name = NAMED.search(text, max(0, sets.start() - 64), sets.start())
+        if name:
+            heads.append((name.start(), sets.end()))
+    found = []
+    for (_, at), (following, _) in zip(heads, [*heads[1:], (len(text), 0)]):
+        value = QUOTED.match(text, at)
+        if value:
+            found.append(value.span(2))
+        elif value := UNSPACED.match(text, at, max(at, following)):
+            size = len(value[1].rstrip("\"'`,;.)&"))
+            if size:
+                found.append((value.start(1), value.start(1) + size))
+    return found
+
+
 def scan(text: str | None, forest: Forest, threshold: float = 0.5) -> list[tuple[int, int, float]]:
     """(start, length, score) of each credential in a whole text."""
-    spots = [m.span() for m in CANDIDATE.finditer(text or "") if m.end() - m.start() >= LEAST]
+    runs = [m.span() for m in CANDIDATE.finditer(text or "") if m.end() - m.start() >= LEAST]
+    spots = sorted({*runs, *named_values(text or "")})
     if not spots:
         return []
     x = np.array([features(text[max(0, a - 40):a], text[a:b], text[b:b + 40]) for a, b in spots])
-    return [(a, b - a, float(s)) for (a, b), s in zip(spots, forest.predict(x)) if s >= threshold]
+    found: list[tuple[int, int, float]] = []
+    for (a, b), score in zip(spots, forest.predict(x).tolist()):
+        if score < threshold:
+            continue
+        if found and a < sum(found[-1][:2]):  # part of one credential
+            start, size, other = found.pop()
+            a, b, score = start, max(b, start + size), max(score, other)
+        found.append((a, b - a, score))
+    return found
 
 
 def secrets(spark: SparkSession, text: Column, forest: Forest) -> Column:

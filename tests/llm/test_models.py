@@ -99,6 +99,18 @@ def test_credentials_and_look_alikes(spark, documents):
     assert all(r.r.clean == r.text for r in rows if not r.r.found)
 
 
+def test_named_values_of_any_form_are_judged():
+    forest = secret_scan.train(secret_scan.reviewed_findings())
+    # All credentials here are made up for the test.
+    for lead, value, end in [("password=", "hunter2024", " "), ('password: "', "Tr0ub4dor3", '"'), ("password=", "P@ssw0rd-2024!", "\n"),
+                             ('api_key = "', "qwertyuiopasdfghjklzxcvb", '"'), ("?user=a&pwd=", "k7#x", " ")]:
+        text = f"see {lead}{value}{end} and more"
+        assert [(a, n) for a, n, _ in secret_scan.scan(text, forest)] == [(4 + len(lead), len(value))], text
+    for text in ["The password: required for all.", "token = next_token(stream)", "password=${DB_PASSWORD}", "max_tokens: 4096",
+                 "It was a secret: nobody knew.", "password:", "auth: none"]:
+        assert secret_scan.scan(text, forest) == [], text
+
+
 def test_shards_follow_weights_and_move_few_rows(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     placed = sharding.shard_documents(rows, [1, 1, 2], [1, 1, 2, 1]).toPandas()
