@@ -2,9 +2,14 @@
 
 A few very common words serve as anchors.  Each anchor and the next two
 content words after it, common words skipped, form a signature; the set of a
-text's signatures is its fingerprint.  Prose is full of anchors while menus,
-tables and boilerplate hold few, so the fingerprint follows the prose.  The
-beginning of a text is an anchor too, which gives short texts a signature.
+text's signatures is its fingerprint.  Prose is full of anchors, so short
+menus and boilerplate between it leave few traces.  The beginning of a text is
+an anchor too, which gives short texts a signature.
+
+Tables, lists and texts in other languages have no anchors, or few.  In a
+text without any, and in any long stretch without one, content words are
+anchors whose hashes are the smallest of their neighbourhood, so that every
+content word there is part of a signature.
 
 ``near_duplicates`` compares fingerprints only within neighbouring parts of
 their set lengths, through inverted lists of rare signatures, and gives up a
@@ -13,6 +18,7 @@ pair as soon as lengths rule it out.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.llm import set_links
-from cinestat.llm.ngram_join import _mixed, word_hashes
+from cinestat.llm.ngram_join import _SPACE, _mixed, word_hashes
 from cinestat.sources.staging import stage
 
 # Anchors in English, German, French and Spanish.
@@ -31,16 +37,55 @@ ANCHORS = ("is was that with for by ist war mit den von nicht est dans par sur p
 COMMON = ("the of and a an to in it on as at be are this which or from he not have der die das und ein eine im zu auf "
           "sich la le les de des du et en un une que qui pas il elle au el las y su mi lo una del").split()
 
-LIKENESS = "fingerprint string, edited_sha256 string, edited_fingerprint string, near_edited double, near_next double"
+STRETCH = 32  # words without an anchor beyond which content words become anchors
+
+LIKENESS = "fingerprint binary, edited_sha256 string, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _known(words: list[str]) -> np.ndarray:
     return np.unique(word_hashes(np.frombuffer(" ".join(words).encode(), np.uint8))[0])
 
 
+_MARK = np.zeros(256, bool)
+_MARK[[ord(c) for c in string.punctuation]] = True
 _ANCHORS, _SKIPPED = _known(ANCHORS), _known(ANCHORS + COMMON)
 
 
+def without_marks(data: np.ndarray) -> np.ndarray:
+    """UTF-8 ``data`` with the marks at either end of words blanked; words of
+    marks alone stay, so there are as many words as before."""
+    mark = _MARK[data]
+    for lead, wide in ((0xE2, 3), (0xC2, 2)):  # dashes and curly quotes; « » ¡ ¿
+        at = np.flatnonzero(data[:len(data) - wide + 1] == lead)
+        at = at[data[at + 1] == 0x80] if wide == 3 else at[np.isin(data[at + 1], (0xA1, 0xAB, 0xBB, 0xBF))]
+        for k in range(wide):
+            mark[at + k] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mark, [False]])))
+    begins, ends = edges[::2], edges[1::2]
+    space = np.concatenate([_SPACE[data], [True]])  # the last one also stands before the first byte
+    outer = space[begins - 1] != space[ends]
+    change = np.zeros(len(data) + 1, np.int8)
+    change[begins[outer]] += 1
+    change[ends[outer]] -= 1
+    return np.where(np.cumsum(change[:-1], dtype=np.int8) > 0, np.uint8(32), data)
+
+
+def _chosen(hashes: np.ndarray, content: np.ndarray, anchors: np.ndarray, begins: np.ndarray, ends: np.ndarray,
+            width: int) -> np.ndarray:
+    """The content words that are anchors where there are no others: those
+    with the smallest hash of any ``width`` successive ones in a stretch.
+    ``begins`` and ``ends`` bound each content word's text."""
+    around = np.concatenate([[-1], anchors, [len(hashes)]])
+    next_ = np.searchsorted(around, content)
+    before, after = np.maximum(around[next_ - 1], begins - 1), np.minimum(around[next_], ends)
+    bare = (before == begins - 1) & (after == ends) | (after - before - 1 > STRETCH)
+    content, before = content[bare], before[bare]
+    if len(content) < width:
+        return content[:0]
+    least = np.lib.stride_tricks.sliding_window_view(hashes[content], width).argmin(1) + np.arange(len(content) - width + 1)
+    return content[np.unique(least[before[width - 1:] == before[:len(before) - width + 1]])]
+
+
 def signature_sets(texts: list[str | None], chain: int = 2) -> list[np.ndarray]:
     """The distinct signatures of each text, as sorted 32-bit hashes.
 
@@ -49,22 +94,28 @@ def signature_sets(texts: list[str | None], chain: int = 2) -> list[np.ndarray]:
     """
     parts = [(t or "").encode() for t in texts]
     ends = np.cumsum([len(p) + 1 for p in parts])
-    hashes, starts = word_hashes(np.frombuffer(b"\n".join([*parts, b""]), np.uint8))
+    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+    hashes, starts = word_hashes(data)
+    plain = word_hashes(without_marks(data))[0]
     last = np.searchsorted(starts, ends)
-    text = np.repeat(np.arange(len(parts)), np.diff(last, prepend=0))
-    content = np.flatnonzero(~np.isin(hashes, _SKIPPED))
-    anchors = np.flatnonzero(np.isin(hashes, _ANCHORS))
-    begins = np.append(0, last[:-1])[np.diff(last, prepend=0) > 0]
-    at = np.concatenate([anchors, begins])
-    made = np.concatenate([hashes[anchors], np.ones(len(begins), np.uint64)])
+    first = np.append(0, last[:-1])
+    text = np.repeat(np.arange(len(parts)), last - first)
+    content = np.flatnonzero(~np.isin(plain, _SKIPPED))
+    anchors = np.flatnonzero(np.isin(plain, _ANCHORS))
+    chosen = _chosen(hashes, content, anchors, first[text[content]], last[text[content]], chain + 1)
+    begins = first[last > first]
+    at = np.concatenate([anchors, begins, chosen])
+    made = np.concatenate([plain[anchors], np.ones(len(begins), np.uint64), hashes[chosen]])
     own = text[at]
-    after = np.searchsorted(content, np.concatenate([anchors + 1, begins]))
-    whole = after + chain <= len(content)
-    at, made, own, after = at[whole], made[whole], own[whole], after[whole]
-    inside = text[content[after + chain - 1]] == own if len(after) else np.zeros(0, bool)
-    made, own, after = made[inside], own[inside], after[inside]
+    after = np.searchsorted(content, np.concatenate([anchors + 1, begins, chosen + 1]))
+    follow, of = np.append(hashes[content], np.uint64(0)), np.append(text[content], -1)
+    inside = np.ones(len(at), bool)
     for k in range(chain):
-        made = _mixed(made + hashes[content[after + k]])
+        word = np.minimum(after + k, len(content))
+        inside = of[word] == own
+        made = _mixed(made + np.where(inside, follow[word], np.uint64(0)))
+    inside[len(anchors) + len(begins):] = True  # chains of chosen anchors may end with the text
+    made, own = made[inside], own[inside]
     made >>= np.uint64(32)
     made = np.unique(own.astype(np.uint64) << np.uint64(32) | made)
     cuts = np.searchsorted(made, np.arange(1, len(parts)).astype(np.uint64) << np.uint64(32))
@@ -76,9 +127,9 @@ def signature_sets(texts: list[str | None], chain: int = 2) -> list[np.ndarray]:
     return found
 
 
-def to_string(signatures: np.ndarray) -> str:
-    """Eight hexadecimal digits for each signature."""
-    return signatures.astype(">u4").tobytes().hex()
+def to_bytes(signatures: np.ndarray) -> bytes:
+    """Four bytes for each signature."""
+    return signatures.astype(">u4").tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -108,7 +159,7 @@ def _compare(texts: list[str]) -> list[tuple]:
 
     changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
     own, new = signature_sets(texts), signature_sets(changed)
-    return [(to_string(own[k]), hashlib.sha256(text.encode()).hexdigest(), to_string(new[k]),
+    return [(to_bytes(own[k]), hashlib.sha256(text.encode()).hexdigest(), to_bytes(new[k]),
              likeness(own[k], new[k]), likeness(own[k], own[k + 1])) for k, text in enumerate(changed)]
 
 
@@ -128,7 +179,7 @@ def stability(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 
     def table(ids: list, texts: list, found: list[tuple], part: int | None, first: bool, id_type) -> pa.RecordBatch:
         columns = [list(c) for c in zip(*found)] if found else [[None] * len(ids) for _ in range(5)]
-        types = [pa.string()] * 3 + [pa.float64()] * 2
+        types = [pa.binary(), pa.string(), pa.binary()] + [pa.float64()] * 2
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, id_type), pa.array([len(t) for t in texts], pa.int64()),
              *[pa.array(c, t) for c, t in zip(columns, types)], pa.array([part] * len(ids), pa.int32()),
@@ -168,4 +219,5 @@ def stability(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
     closed = ends.select("id", "n_chars", "text", "following").mapInArrow(across, schema)
     return (found.where("part is null").unionByName(closed).drop("part", "first", "text")
             .withColumnRenamed("id", id_col)
+            .withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
             .select(id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))

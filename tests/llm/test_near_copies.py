@@ -89,6 +89,28 @@ def test_fingerprints_survive_edits(documents):
     assert spotsigs.stability(documents.where("false")).collect() == []
 
 
+def test_fingerprints_cover_texts_without_anchors():
+    draw = random.Random(6)
+    start = "Soup Salad "
+    menus = [start + " ".join(f"dish{draw.randint(0, 999)}" for _ in range(60)) for _ in range(2)]
+    one, two, changed = spotsigs.signature_sets([*menus, spotsigs.edited(*menus)])
+    assert spotsigs.likeness(one, two) < 0.2
+    assert 0.3 < spotsigs.likeness(one, changed) < 0.9
+    # One anchor at the beginning does not speak for a long table after it.
+    one, two = spotsigs.signature_sets(["This is " + menu for menu in menus])
+    assert spotsigs.likeness(one, two) < 0.2
+    # Every word counts, the last ones too.
+    words = menus[0].split()
+    for k in range(len(words)):
+        one, two = spotsigs.signature_sets([" ".join(words), " ".join([*words[:k], "other", *words[k + 1:]])])
+        assert spotsigs.likeness(one, two) < 1
+
+
+def test_anchors_are_found_beside_marks():
+    plain, marked = spotsigs.signature_sets(["x y it is green tea", "x y it «is», green tea"])
+    assert len(plain) == len(marked) == 2
+
+
 def test_fingerprints_join_copies(documents):
     found = {r["id"]: r["component"] for r in spotsigs.near_duplicates(documents).collect()}
     assert found[4] == 3 and found[7] == 7
