@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm import (
+    hard_negatives,
     language,
     ngram_join,
     packing,
@@ -20,7 +21,11 @@ from cinestat.llm import (
     token_ids,
     toxicity,
     vector_dedup,
+    whitening,
 )
+from cinestat.llm.digest_index import DigestIndex
+from cinestat.llm.vectors import complete, in_steps
+from cinestat.sources.staging import stage_path
 
 SHARDS = 24
 
@@ -130,3 +135,29 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of embeddings of one label whose cosine is 0.93 or more."""
     return vector_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding on the eight main directions, in steps of 1/1,024."""
+    rows = table(spark, data_dir, "embeddings").where(complete(F.col("embedding")))
+    return whitening.whiten(rows.withColumn("embedding", in_steps(F.col("embedding"), 1024, 100_000)))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text but for A-Z in lower case, and which
+    of them stays, by way of a new digest index."""
+    docs = table(spark, data_dir, "documents")
+    index = DigestIndex(spark, stage_path(docs, "digest-index"), id_type=docs.schema["doc_id"].dataType.simpleString())
+    return (index.add(docs, "documents").withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for each hundredth embedding and its five best positives.
+
+    A seventh of the labels are moved on by one, so that rows of other labels
+    lie close by."""
+    id_, label = F.col("vec_id"), F.col("label")
+    rows = (table(spark, data_dir, "embeddings").where(complete(F.col("embedding")))
+            .select("vec_id", F.when(id_ % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+                    in_steps(F.col("embedding"), 256).alias("embedding")))
+    return hard_negatives.hard_negatives(rows, id_ % 100 == 0)
