@@ -13,9 +13,6 @@ from collections.abc import Iterable
 
 from cinestat.schema import NAME_SEPARATOR
 
-# Release dates the catalogue accepts: a year, a year and month, or a full day.
-RELEASE_DATE_PATTERN = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z"
-
 
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -36,9 +33,9 @@ def joined_names(col: str, sep: str = NAME_SEPARATOR) -> str:
 
 
 def release_date(col: str) -> str:
-    """'YYYY-MM-DD', 'YYYY-MM' or 'YYYY' as a date; anything else is null."""
-    c = ident(col)
-    return f"CASE WHEN {c} RLIKE {literal(RELEASE_DATE_PATTERN)} THEN try_to_date({c}) END"
+    """'YYYY-MM-DD', 'YYYY-MM' or 'YYYY' as a date, blanks around it and a time
+    of day after it ignored; anything else is null."""
+    return f"try_cast({ident(col)} AS DATE)"
 
 
 def as_double(col: str) -> str:

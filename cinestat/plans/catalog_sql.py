@@ -12,11 +12,11 @@ row_clean AS (
     id, fetched_at, status, title,
     CASE WHEN tagline IN ('', ' ', 'No Data', 'N/A') THEN NULL ELSE tagline END AS tagline,
     CASE WHEN overview IN ('', ' ', 'No Data', 'N/A') THEN NULL ELSE overview END AS overview,
-    CASE
-      WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(release_date AS DATE)
-      WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}') THEN try_cast(release_date || '-01' AS DATE)
-      WHEN regexp_full_match(release_date, '[0-9]{4}') THEN try_cast(release_date || '-01-01' AS DATE)
-    END AS release_date,
+    try_cast(
+      regexp_extract(release_date, '^[\\x00-\\x20]*([0-9]{4})(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?[\\x00-\\x20]*$', 1) || '-'
+      || coalesce(nullif(regexp_extract(release_date, '^[\\x00-\\x20]*[0-9]{4}-([0-9]{1,2})', 1), ''), '1') || '-'
+      || coalesce(nullif(regexp_extract(release_date, '^[\\x00-\\x20]*[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1')
+    AS DATE) AS release_date,
     array_to_string(list_filter(list_transform(genres, lambda x: x.name), lambda x: x IS NOT NULL), ' | ') AS genres,
     belongs_to_collection.name AS belongs_to_collection,
     original_language,

@@ -124,7 +124,7 @@ def test_odd_values(spark, ansi):
     assert big in got and big + 1 in got
     assert math.isnan(got[10]["vote_average"]) and str(got[10]["release_date"]) == "2009-01-01"
     assert str(got[11]["release_date"]) == "2009-05-01"
-    assert got[12]["release_date"] is None and got[13]["release_date"] is None
+    assert got[12]["release_date"] is None and str(got[13]["release_date"]) == "2011-02-03"
     assert got[14]["genres"] == " | Science Fiction"
     assert got[15]["cast"] is None and got[15]["cast_size"] is None and got[15]["genres"] is None
     labels = charts.explode_labels(clean).where(F.col("id") == 14).collect()
@@ -169,3 +169,11 @@ def test_band_on_collinear_pairs_has_zero_width(spark):
     band = charts.fit_band(cleaning.clean_catalog(frame(spark, rows))).collect()
     assert len(band) == 100
     assert all(abs(r["hi"] - r["lo"]) < 1e-6 for r in band)
+
+
+def test_release_dates_as_sources_write_them(spark):
+    texts = {" 2009-01-01": "2009-01-01", "2009-1-5": "2009-01-05", "2009-5": "2009-05-01", "2009": "2009-01-01", "2009-01-01 10:00:00": "2009-01-01",
+             "2009-01-01T10": "2009-01-01", "2009-01-01\n": "2009-01-01", "2011-02-30": None, "": None, "soon": None, "01/02/2009": None, None: None}
+    rows = spark.createDataFrame([(text,) for text in texts], "release_date string").withColumn("text", F.col("release_date"))
+    found = {r.text: r.release_date and str(r.release_date) for r in cleaning.parse_dates(rows).collect()}
+    assert found == texts
