@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cinestat.schema import RECORD_SCHEMA
 
@@ -19,17 +19,19 @@ NO_ID = "no_id"
 def parse_body(body: Column, schema: StructType = RECORD_SCHEMA) -> Column:
     """The JSON values of the body, read as records of the declared ``schema``.
 
-    The body is read as the inside of an array, so text after an object, or a
-    second one, shows: see ``one_object``.  A field whose value does not fit
-    its type is null on its own; the other fields are kept.
+    The body is read as the inside of a list that another field follows, so
+    text after an object, a second one, or an end that comes too early shows:
+    see ``one_object``.  A field whose value does not fit its type is null on
+    its own; the other fields are kept.
     """
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema),
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    whole = StructType([StructField("record", ArrayType(schema)), StructField("end_of_body", IntegerType())])
+    return F.from_json(F.concat(F.lit('{"record":['), body, F.lit('],"end_of_body":1}')), whole,
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
 
 
 def one_object(parsed: Column) -> Column:
     """The record if the parsed body is exactly one JSON object, else null."""
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return F.when((parsed["end_of_body"] == 1) & (F.size(parsed["record"]) == 1), parsed["record"][0])
 
 
 def is_blank(body: Column) -> Column:

@@ -154,7 +154,7 @@ def test_merges_replay_and_compact(spark, tmp_path, feed_dir):
 
 def test_broken_deliveries_are_not_records(spark):
     # Made-up bodies: text after an object, two objects, and not an object.
-    broken = ['{"id": 7} junk }', '{"id": 7} {"id": 8}', '{"id": 7}, {"id": 8}', "[]", "null", "7", '{"id": 7']
+    broken = ['{"id": 7} junk }', '{"id": 7} {"id": 8}', '{"id": 7}, {"id": 8}', "[]", "null", "7", '{"id": 7', '{"id": 7}] junk', "{'id': 7}"]
     good = ['{"id": 7, "title": "A", "budget": "x"}', ' {"id": 7} ']
     rows = [(k, k, body) for k, body in enumerate(broken + good)]
     feed = spark.createDataFrame(rows, "feed_offset long, film_id long, body string").withColumn("fetched_at", F.current_timestamp())
