@@ -113,10 +113,14 @@ def merge_versions(spark: SparkSession, path: str, updates: DataFrame, number: i
 
     New ids are inserted, newer versions replace older ones and the rest is
     untouched.  ``number`` names the part to write; repeating a merge with
-    its number replaces that part alone.  By default it is the next one.
+    its number replaces that part alone.  By default it is the next one, as
+    it is where ``compact`` has folded the numbered part into a later one:
+    merging keeps the newest versions in whichever part they lie.
     """
-    if number is None:
-        number = max([n for n, _ in state_parts(spark, path)], default=-1) + 1
+    parts = state_parts(spark, path)
+    folded = max([n for n, folder in parts if os.path.basename(folder).startswith(COMPACTED)], default=-1)
+    if number is None or number <= folded:
+        number = max([n for n, _ in parts], default=-1) + 1
     newest_per_id(updates).write.mode("overwrite").parquet(os.path.join(path, f"{PART}-{number}"))
 
 
