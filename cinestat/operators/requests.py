@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,34 @@ def list_coverage(requests: DataFrame, raw: DataFrame, clean: DataFrame) -> Data
         )
         .orderBy("list_name")
     )
+
+
+def fulfilment(requests: DataFrame, raw: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Every request with ``fetched_at``, the first fetch of its film at or
+    after it, and ``outcome``: 'fetched', 'stale' if the film was only fetched
+    before, 'missing' if it never was.
+
+    Requests and fetches are laid out on one time line and read backwards, so
+    they are never multiplied.  Time is cut into pieces of ``seconds``, each
+    read by itself; what a piece does not answer comes from a table with one
+    row for each film and piece.  A film that is requested or fetched very
+    often is thereby spread over tasks.  A null film id matches nothing.
+    """
+    asked = requests.select("request_id", "film_id", "requested_at", "list_name", F.unix_micros("requested_at").alias("_at"),
+                            F.lit(None).cast("timestamp").alias("_fetch"))
+    fetched = raw.where("id is not null").select(F.col("id").alias("film_id"), F.col("fetched_at").alias("_fetch")).distinct()
+    events = asked.unionByName(fetched.withColumn("_at", F.unix_micros("_fetch")), allowMissingColumns=True)
+    events = events.withColumn("_piece", F.floor(F.col("_at") / F.lit(seconds * 1_000_000)))
+    # The default frame ends with the rows of the same time.
+    backwards = Window.partitionBy("film_id", "_piece").orderBy(F.desc("_at"))
+    answered = events.withColumn("_next", F.min("_fetch").over(backwards))
+    film = Window.partitionBy("film_id")
+    later = film.orderBy(F.desc("_piece")).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (events.groupBy("film_id", "_piece").agg(F.min("_fetch").alias("_first"))
+              .select(F.col("film_id").alias("_film"), F.col("_piece").alias("_own"), F.min("_first").over(later).alias("_later"),
+                      F.max("_first").over(film).isNotNull().alias("_known")))
+    same = F.col("film_id").eqNullSafe(F.col("_film")) & (F.col("_piece") == F.col("_own"))
+    fetched_at = F.coalesce("_next", "_later")
+    outcome = F.when(fetched_at.isNotNull(), "fetched").when(F.col("_known"), "stale").otherwise("missing")
+    return (answered.where("request_id is not null").join(pieces, same)
+            .select("request_id", "film_id", "requested_at", "list_name", fetched_at.alias("fetched_at"), outcome.alias("outcome")))

@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cinestat.operators import audit, requests
+from cinestat.operators import audit, history, requests
 from cinestat.operators.cleaning import clean_catalog
+from cinestat.schema import RECORD_SCHEMA
 from cinestat.session import output_dir
 from cinestat.sources import sinks
 from cinestat.sources.json_records import feed_versions, quarantine
@@ -86,3 +88,20 @@ def requested_catalog_refresh(spark: SparkSession, data_dir: str, path: str | No
     )
     sinks.write_table(counts, os.path.join(root, "coverage"))
     return sinks.read_back(spark, os.path.join(root, "clean"))
+
+
+def request_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request the first fetch that answered it, or whether the film
+    is only known from older fetches or not at all."""
+    return requests.fulfilment(read_requests(spark, data_dir), read_records(spark, data_dir))
+
+
+def catalog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each film's catalogue entry said from when to when."""
+    return history.version_history(read_records(spark, data_dir), feed_versions(read_feed(spark, data_dir)))
+
+
+def film_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each film was fetched, and the statuses it went through."""
+    status = StructType([RECORD_SCHEMA["id"], RECORD_SCHEMA["status"]])
+    return history.status_history(read_records(spark, data_dir), feed_versions(read_feed(spark, data_dir), schema=status))
