@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestat.operators import charts, cleaning, measures, ranking, search, summaries
+from cinestat.operators import charts, cleaning, estimates, measures, ranking, related, search, summaries
 from cinestat.sources.tables import read_records
 
 # Default search: films with the cast member credited as person 1 that are
@@ -273,3 +273,11 @@ def comparison_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.comparison_long(summaries.franchise_vs_standalone(kpis(spark, data_dir)))
 
 
+def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films closest to each film by shared people, then genres."""
+    return related.related_films(related.film_people(_records(spark, data_dir)))
+
+
+def revenue_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's revenue as its catalogue entry suggests, beside the known one."""
+    return estimates.revenue_estimates(clean(spark, data_dir))
