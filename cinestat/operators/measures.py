@@ -27,8 +27,10 @@ def with_roi(df: DataFrame) -> DataFrame:
 
 
 def with_kpis(df: DataFrame) -> DataFrame:
-    """The clean catalogue plus ``profit_musd`` and ``roi``, in one projection."""
-    _require(df, "revenue_musd", "budget_musd")
+    """The clean catalogue plus ``profit_musd`` and ``roi``, in one
+    projection; neither where a source has no budgets or no revenues."""
+    if not {"revenue_musd", "budget_musd"} <= set(df.columns):
+        return df
     return df.selectExpr(
         "*",
         f"{C.profit('revenue_musd', 'budget_musd')} AS profit_musd",

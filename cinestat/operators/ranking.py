@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.schema import RANKING_COLUMNS
 
+MIN_BUDGET, MIN_VOTES = 10, 10  # million dollars, votes
+
+# The standard rankings: the score, and a column with the least value it must have.
+STANDARD = {
+    "top_revenue": ("revenue_musd", None, None),
+    "top_budget": ("budget_musd", None, None),
+    "top_profit": ("profit_musd", None, None),
+    "top_roi": ("roi", "budget_musd", MIN_BUDGET),
+    "top_rated": ("vote_average", "vote_count", MIN_VOTES),
+    "top_popular": ("popularity", None, None),
+}
+
 
 def rank(
     df: DataFrame,
@@ -54,11 +66,11 @@ def bottom_profit(df: DataFrame, n: int = 10) -> DataFrame:
     return rank(df, "profit_musd", n, ascending=True)
 
 
-def top_roi(df: DataFrame, n: int = 5, min_budget: float = 10) -> DataFrame:
+def top_roi(df: DataFrame, n: int = 5, min_budget: float = MIN_BUDGET) -> DataFrame:
     return rank(df, "roi", n, min_budget=min_budget)
 
 
-def top_rated(df: DataFrame, n: int = 5, min_votes: float = 10) -> DataFrame:
+def top_rated(df: DataFrame, n: int = 5, min_votes: float = MIN_VOTES) -> DataFrame:
     return rank(df, "vote_average", n, min_votes=min_votes)
 
 
@@ -69,3 +81,26 @@ def top_popular(df: DataFrame, n: int = 5) -> DataFrame:
 def first_rows(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
     """The ``n`` rows with the smallest ``key``, all columns."""
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+def standard_rankings(df: DataFrame, n: int = 5) -> DataFrame:
+    """``ranking, position, id, title, score`` of every standard ranking that
+    the columns of ``df`` allow.
+
+    A ranking without its score column is left out, and a floor on an absent
+    column is not applied.  All rankings are taken from one pass over the
+    films; each task keeps its best ``n`` of each before the shuffle.
+    """
+    entries = []
+    for name, (by, floor_col, floor) in STANDARD.items():
+        if by in df.columns:
+            score = F.col(by).cast("double")
+            if floor_col in df.columns:
+                score = F.when(F.col(floor_col) >= floor, score)
+            entries.append(F.struct(F.lit(name).alias("ranking"), score.alias("score")))
+    if not entries:
+        return df.sparkSession.createDataFrame([], "ranking string, position int, id bigint, title string, score double")
+    order = Window.partitionBy("ranking").orderBy(F.desc("score"), "id")
+    scored = df.select("id", "title", F.inline(F.array(*entries))).where("score is not null")
+    return (scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+            .select("ranking", "position", "id", "title", "score"))

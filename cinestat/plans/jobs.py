@@ -5,19 +5,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators import charts, export, ranking, search, summaries, upsert
+from cinestat.operators import charts, export, ranking, relations, search, summaries, upsert
 from cinestat.operators.cleaning import clean_catalog
 from cinestat.operators.measures import with_kpis
 from cinestat.plans.catalog import DEFAULT_ACTOR_ID, DEFAULT_DIRECTOR_ID, DEFAULT_GENRES
 from cinestat.plans.parallel import run_all
 from cinestat.session import output_dir
-from cinestat.sources import sinks
+from cinestat.sources import json_lines, sinks
 from cinestat.sources.json_records import feed_versions
+from cinestat.sources.staging import staged
 from cinestat.sources.tables import read_feed, read_records
 
 # The result tables a batch run writes, each computed from the stored clean
@@ -39,6 +41,7 @@ BATCH_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 RUN_SCHEMA = "output string, row_count bigint"
 REPORT_SCHEMA = "name string, row_count bigint"
+TABLES_SCHEMA = "table_name string, row_count bigint"
 
 
 def _write_counted(df: DataFrame, write: Callable[[DataFrame], None], name: str) -> int:
@@ -143,3 +146,40 @@ def catalog_merge_upsert(spark: SparkSession, data_dir: str, path: str | None =
     delivered = upsert.versions(feed_versions(read_feed(spark, data_dir)), upsert.FEED)
     upsert.merge_versions(spark, state_path, delivered, number=1)
     return upsert.catalog_of(upsert.read_state(spark, state_path))
+
+
+def catalog_relational_tables(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the catalogue as a table of films, four of the people, genres,
+    companies and collections they name, and four that link them, each
+    replacing an earlier one; return the rows of each."""
+    path = path or output_dir(spark, "catalog_relational_tables", data_dir)
+    with staged(relations.with_nested(read_records(spark, data_dir)), "nested-catalogue") as films:
+        writes = {}
+        for name, rows in relations.relational_tables(films).items():
+            write = partial(sinks.write_table, path=os.path.join(path, name))
+            writes[name] = partial(_write_counted, rows, write, name)
+        return spark.createDataFrame(list(run_all(writes).items()), TABLES_SCHEMA)
+
+
+def catalog_from_json(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """The clean catalogue of landed records stored as JSON Lines under
+    ``source``.
+
+    Writes the ``raw`` and the ``clean`` table under ``out_dir``, replacing
+    earlier ones, and sets lines that are not one complete JSON object aside
+    in ``unreadable``.  Without any record nothing is written.
+    """
+    lines = json_lines.read_lines(spark, source)
+    raw = json_lines.read_records(lines)
+    if raw.isEmpty():
+        return clean_catalog(raw)
+    sinks.write_table(raw, os.path.join(out_dir, "raw"))
+    sinks.write_table(json_lines.unreadable_lines(lines), os.path.join(out_dir, "unreadable"))
+    sinks.write_table(clean_catalog(sinks.read_back(spark, os.path.join(out_dir, "raw"))), os.path.join(out_dir, "clean"))
+    return sinks.read_back(spark, os.path.join(out_dir, "clean"))
+
+
+def ranking_report(raw: DataFrame) -> DataFrame:
+    """Every standard ranking that the columns of landed records allow, as
+    rows of ``ranking, position, id, title, score``."""
+    return ranking.standard_rankings(with_kpis(clean_catalog(raw)))

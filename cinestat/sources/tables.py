@@ -57,8 +57,3 @@ def read_json_records(spark: SparkSession, path: str, schema=RECORD_SCHEMA) -> D
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
-    """Landed records stored as JSON Lines, ``fetched_at`` included."""
-    return read_json_records(spark, path, LANDED_SCHEMA)

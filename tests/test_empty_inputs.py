@@ -43,6 +43,8 @@ def test_query_on_empty_tables(spark, empty_dir, name, query):
         assert [tuple(r) for r in rows] == [(0, None, None)]
     elif name == "report_tables":
         assert len(rows) == 21 and all(r["row_count"] == (1 if r["name"] == "budget_revenue_fit" else 0) for r in rows)
+    elif name == "catalog_relational_tables":
+        assert len(rows) == 9 and all(r["row_count"] == 0 for r in rows)
     else:
         assert rows == [], name
 
