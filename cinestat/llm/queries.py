@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm import (
-    hard_negatives,
     language,
     ngram_join,
     packing,
@@ -83,9 +82,9 @@ def held_out(parts: int, which: int) -> Column:
 
 def toxicity_network(docs: DataFrame, labels: DataFrame) -> toxicity.Network:
     """Fitted to at most 1,500 whole labelled texts of each kind, none held out."""
+    fitting = docs.where(~held_out(5, 0))
     known = labels.select("doc_id", F.col("toxic").alias("label"))
-    fitting = docs.where(~held_out(5, 0)).select("doc_id", "text").join(known, "doc_id")
-    return toxicity.train(samples.labelled_texts(fitting, 1500))
+    return toxicity.train(samples.labelled_texts(fitting, 1500, labels=known))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +148,3 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     index = DigestIndex(spark, stage_path(docs, "digest-index"), id_type=docs.schema["doc_id"].dataType.simpleString())
     return (index.add(docs, "documents").withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"))
-
-
-def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for each hundredth embedding and its five best positives.
-
-    A seventh of the labels are moved on by one, so that rows of other labels
-    lie close by."""
-    id_, label = F.col("vec_id"), F.col("label")
-    rows = (table(spark, data_dir, "embeddings").where(complete(F.col("embedding")))
-            .select("vec_id", F.when(id_ % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
-                    in_steps(F.col("embedding"), 256).alias("embedding")))
-    return hard_negatives.hard_negatives(rows, id_ % 100 == 0)

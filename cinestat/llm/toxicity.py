@@ -9,6 +9,8 @@ and cover the whole text.  The network is trained here, in numpy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -18,6 +20,7 @@ WINDOW, OVERLAP = 64, 16
 HASHED = 1 << 14
 WIDTH, HIDDEN = 12, 8
 BLOCK = 2048  # windows scored at once
+PART = 1 << 19  # characters hashed at once
 
 _LETTERS = np.array([chr(c).isalnum() for c in range(1 << 16)])
 
@@ -52,9 +55,9 @@ class Words:
             length = stops[first] - starts[first]
             self.begins = np.append(0, np.cumsum(length))
             at = np.arange(self.begins[-1]) - np.repeat(self.begins[:-1], length) + np.repeat(starts[first], length)
-            border = lambda i: letters[np.clip(i, 0, len(codes) - 1)]
-            around = (np.where(border(at - 1), mixed[at - 1], np.uint64(1)) * np.uint64(3) + mixed[at] * np.uint64(5)
-                      + np.where(border(at + 1), mixed[np.minimum(at + 1, len(codes) - 1)], np.uint64(1)) * np.uint64(7))
+            # Every word is followed by some character, a line break at least; the first one has none before it.
+            around = (np.where(letters[at - 1] & (at > 0), mixed[at - 1], np.uint64(1)) * np.uint64(3) + mixed[at] * np.uint64(5)
+                      + np.where(letters[at + 1], mixed[at + 1], np.uint64(1)) * np.uint64(7))
             self.triples = ((around * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(40)).astype(np.int64) % HASHED
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +72,15 @@ class Words:
         inside = places < self.ends[text][:, None]
         return np.where(inside, np.append(self.of, 0)[np.minimum(places, len(self.of))], -1), text
 
+    @staticmethod
+    def together(parts: list[Words]) -> Words:
+        """The distinct words of all parts, each part's after those before."""
+        whole = object.__new__(Words)
+        whole.hashed = np.concatenate([p.hashed for p in parts])
+        whole.triples = np.concatenate([p.triples for p in parts])
+        whole.begins = np.append(0, np.cumsum(np.concatenate([np.diff(p.begins) for p in parts])))
+        return whole
+
     def only(self, windows: np.ndarray) -> tuple[Words, np.ndarray]:
         """The distinct words of some windows, and the windows by their numbers."""
         kept, numbers = np.unique(windows, return_inverse=True)
@@ -81,6 +93,35 @@ class Words:
         return part, numbers
 
 
+def in_parts(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of whole texts of about ``PART`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= PART:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def all_windows(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of many texts, their windows and the text of each; texts are
+    hashed in parts, which bounds the memory that takes."""
+    parts, windows, owners, words, begin = [], [], [], 0, 0
+    for part in in_parts(texts):
+        found = Words(part)
+        own, text = found.windows()
+        parts.append(found)
+        windows.append(np.where(own >= 0, own + words, -1).astype(np.int32))
+        owners.append(text + begin)
+        found.of = found.ends = None  # one entry for each occurrence, not needed any more
+        words += len(found.hashed)
+        begin += len(part)
+    return Words.together(parts), np.concatenate(windows), np.concatenate(owners)
+
+
 class Network:
     def __init__(self, seed: int = 7):
         draw = np.random.default_rng(seed)
@@ -171,18 +212,17 @@ def train(samples: list[tuple[str, int]], steps: int = 240, batch: int = 256, se
     """A network fitted to whole texts labelled 1 (toxic) or 0.
 
     A toxic text need not be toxic throughout: after a first quarter of the
-    steps each text's worst window, by the network so far, stands for it.  With only
-    one label, or no sample at all, every score follows that label.
+    steps each text's worst window, by the network so far, stands for it.  With
+    only one label among the texts that have words, or none, every score
+    follows that label.
     """
     net = Network(seed)
-    labels = np.array([int(y) for _, y in samples])
-    if len(set(labels.tolist())) < 2:
+    words, windows, text = all_windows([t for t, _ in samples]) if samples else (None, [], [])
+    y = np.array([int(label) for _, label in samples])[text] if samples else np.zeros(0)
+    if len(set(y.tolist())) < 2:
         net.p["out"][:] = 0
-        net.p["base"][0] = 4.0 if labels.any() else -4.0
+        net.p["base"][0] = 4.0 if y.any() else -4.0
         return net
-    words = Words([t for t, _ in samples])
-    windows, text = words.windows()
-    y = labels[text]
     draw = np.random.default_rng(seed)
     pools = [np.flatnonzero(y == 0), np.flatnonzero(y == 1)]
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
@@ -218,8 +258,6 @@ def toxicity(spark: SparkSession, text: Column, network: Network) -> Column:
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        texts = [t or "" for t in texts]
-        return pd.Series(np.concatenate([shared.value.score(texts[at:at + 256]) for at in range(0, len(texts), 256)]
-                                        or [np.zeros(0)]))
+        return pd.Series(np.concatenate([np.zeros(0), *map(shared.value.score, in_parts([t or "" for t in texts]))]))
 
     return scores(text)

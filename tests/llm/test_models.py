@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinestat.llm import language, secret_scan, sharding, toxicity
+from cinestat.llm import language, samples, secret_scan, sharding, toxicity
 
 # Invented languages: words made of each one's syllables.
 SYLLABLES = {"aa": "ka lo mi tu re".split(), "bb": "sch ung zt ein pf".split()}
@@ -26,6 +26,8 @@ def test_languages_of_unseen_texts(spark, documents):
     assert all((r.r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or "")) for r in rows)
     assert all(0 <= r.r.score <= 1 for r in rows)
     assert language.LanguageModel([]).predict("text") == ("und", 0.0)
+    assert all(model.predict(text) == ("und", 0.0) for text in ["½ ²", "①", "ⅷ", "12 _ 3"])
+    assert documents.where("false").select(language.language_of(spark, F.col("text"), model)).collect() == []
 
 
 def test_words_parsed_together_are_cut_as_each_alone():
@@ -64,7 +66,7 @@ def test_suffix_automaton_reads_exactly_the_substrings():
         assert reads(text) == (text in parts)
 
 
-def test_toxicity_of_unseen_texts():
+def test_toxicity_of_unseen_texts(spark, documents):
     draw = random.Random(2)
 
     def sample(toxic: int) -> tuple[str, int]:
@@ -78,6 +80,49 @@ def test_toxicity_of_unseen_texts():
     right = (network.score([t for t, _ in texts]) >= 0.5) == np.array([y for _, y in texts])
     assert right.mean() > 0.95
     assert network.score(["", "..."]).tolist() == [0, 0]
+    rows = documents.select("text", toxicity.toxicity(spark, F.col("text"), network).alias("score")).collect()
+    assert np.allclose([r.score for r in rows], [network.score([r.text or ""])[0] for r in rows], atol=1e-6)
+    assert documents.where("false").select(toxicity.toxicity(spark, F.col("text"), network)).collect() == []
+
+
+def test_toxicity_without_examples_of_both_labels():
+    for samples, score in [([], 0), ([("a b", 0), ("...", 1)], 0), ([("a b", 1), ("", 0)], 1)]:
+        assert round(float(toxicity.train(samples).score(["some words"])[0])) == score
+
+
+def test_gradients_match_differences_of_the_loss():
+    texts = ["a bad word and more", "fine words " * 40, "x"]
+    words, windows, text = toxicity.all_windows(texts)
+    y, net = np.array([1, 0, 1])[text], toxicity.Network(3)
+    net.p = {name: value.astype(float) for name, value in net.p.items()}
+
+    def loss() -> float:
+        z = net.forward(net.inputs(words), windows)
+        return float((np.log1p(np.exp(z)) - y * z).sum())
+
+    vectors, trace = net.inputs(words), []
+    error = toxicity.sigmoid(net.forward(vectors, windows, trace)) - y
+    found = net.backward(words, vectors, windows, trace, error)
+    for name in ("in", "bias", "state", "look", "out", "base"):
+        value, at = net.p[name], np.unravel_index(np.abs(found[name]).argmax(), found[name].shape)
+        kept = value[at]
+        value[at] = kept + 0.01
+        above = loss()
+        value[at] = kept - 0.01
+        assert abs((above - loss()) / 0.02 - found[name][at]) < 0.02 * abs(found[name][at]) + 1e-3, name
+        value[at] = kept
+
+
+def test_samples_are_whole_texts_of_each_label(spark, documents):
+    rows = [(k, None if k % 7 == 0 else "x" * k, k % 2, "b") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int, _label string").repartition(5)
+    found = samples.labelled_texts(docs, 10, longest=200)
+    assert Counter(label for _, label in found) == {0: 10, 1: 10}
+    assert all(len(text) % 2 == label and len(text) <= 200 for text, label in found)
+    # Labels of another table, repeated there, give the same sample.
+    labels = docs.select("doc_id", "label")
+    assert samples.labelled_texts(docs.drop("label"), 10, labels=labels.union(labels), longest=200) == found
+    assert samples.labelled_texts(docs.where("false"), 10) == []
 
 
 def test_windows_cover_every_word():

@@ -95,6 +95,3 @@ def test_queries_keep_every_complete_row(spark, odd_dir):
     found = queries.whitened_embeddings(spark, odd_dir)
     assert found.columns == ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
     assert found.count() == 8 * n and found.first().n == n
-    rows = [(r.vec_id, (r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label, np.floor(256 * np.array(r.embedding)).astype(int))
-            for r in table.where("vec_id is not null and label is not null").where(vectors.complete(table.embedding)).distinct().collect()]
-    assert {tuple(r) for r in queries.mined_negatives(spark, odd_dir).collect()} == mined(rows, lambda k: k % 100 == 0)
