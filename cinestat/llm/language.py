@@ -11,17 +11,17 @@ the sample's length.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 PART = 2 << 20  # characters of text handled at once
 LONG = 64  # letters beyond which a word is parsed by itself
 
