@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.llm.components import components
-from cinestat.sources.staging import stage
+from cinestat.sources.staging import stage, staged
 
 SLOTS, SLICE = 1 << 20, 1 << 14
 BLOCK = 512
@@ -158,6 +158,8 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
     common = spark.sparkContext.broadcast(frequencies(docs, "text", make))
     light = boundary(percent)
     heavy = -(-percent * (light + 1) // 100)  # the smallest set that a large one may resemble
+    # List keys are as many bits of an element's hash as keep nearly all lists apart.
+    bits = np.uint64((1 << min(64, int(common.value.sum(dtype=np.uint64)).bit_length() + 8)) - 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = common.value
@@ -172,7 +174,7 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
                     if size >= heavy:
                         order = np.argsort(counts[found & np.uint64(SLOTS - 1)], kind="stable")
                         rare = found[order[:prefix(size, percent)]]
-                        rare = (by_length(rare, size, percent) if length_parts else rare).view(np.int64)
+                        rare = ((by_length(rare, size, percent) if length_parts else rare) & bits).view(np.int64)
                     keys.append(rare)
                     bitmaps.append(bitmap(found) if len(rare) else None)
                     subsets.append([{"key": k, "side": s} for k, s in subset_keys(found, percent, light)]
@@ -215,15 +217,22 @@ def _list_links(docs: DataFrame, sets: DataFrame, bitmaps: DataFrame, make: SetM
     own_list, mark = Window.partitionBy("key"), F.xxhash64("row")
     by_size = own_list.orderBy("size")
     # Only sets with another of similar size in the list can link there.
-    members = stage(sets.select("row", "size", F.explode("keys").alias("key"))
-                    .withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
-                    .where(f"100 * below >= {percent} * size or 100 * size >= {percent} * above")
-                    .withColumns({"n": F.count("*").over(own_list), "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
-                    .where("n > 1").drop("below", "above", "size"), "members")
-    # Many lists hold the same sets; one of them is enough.
-    lists = members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
-    members = stage(members.join(lists, "key").select("key", "row", "n")
-                    .join(bitmaps.where("bitmap is not null"), "row").drop("row"), "members")
+    near = (sets.select("row", "size", F.explode("keys").alias("key"))
+            .withColumns({"below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
+            .where(f"100 * below >= {percent} * size or 100 * size >= {percent} * above")
+            .withColumns({"n": F.count("*").over(own_list), "x": F.bit_xor(mark).over(own_list), "y": F.bit_xor(F.xxhash64(mark)).over(own_list)})
+            .where("n > 1").drop("below", "above", "size"))
+    with staged(near, "near") as near:
+        # Many lists hold the same sets; one of them is enough.
+        lists = near.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+        members = (near.join(lists, "key").select("key", "row", "n")
+                   .join(bitmaps.where("bitmap is not null"), "row").drop("row"))
+        with staged(members, "members") as members:
+            return _links_of(members, docs, make, percent)
+
+
+def _links_of(members: DataFrame, docs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
+    """A stored table of links that join all similar sets of each list."""
 
     def test_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -241,7 +250,7 @@ def _list_links(docs: DataFrame, sets: DataFrame, bitmaps: DataFrame, make: SetM
 
     near_first = (members.select("key", "id", "size", "bitmap").repartition("key").sortWithinPartitions("key", "id")
                   .mapInArrow(test_first, "a long, b long"))
-    to_first = stage(_similar(docs, near_first, make, percent), "links")
+    to_first = _similar(docs, near_first, make, percent)
     joined = components(to_first)
     joined = (members.join(joined, F.col("id") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "id")))
@@ -284,8 +293,7 @@ def may_be_similar(size: int, bits: bytes, other_size: int, other_bits: bytes, p
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of ids whose texts' sets are similar."""
-    pairs = stage(pairs.where("a <> b").distinct(), "pairs")
+    """A stored table of the pairs (``a``, ``b``) of ids whose texts' sets are similar."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,13 +302,15 @@ def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) ->
                                                   pa.array([x.view(np.int64) for x in make(part)], pa.list_(pa.int64()))],
                                                  names=["id", "elements"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    elements = stage(docs.join(wanted, "id", "left_semi").select("id", "text").distinct()
-                     .mapInArrow(of_texts, "id long, elements array<long>"), "elements")
-    both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
-            .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
-            .withColumn("common", F.size(F.array_intersect("ea", "eb"))))
-    return both.where(F.expr(f"100 * common >= {percent} * (size(ea) + size(eb) - common)")).select("a", "b")
+    with staged(pairs.where("a <> b").distinct(), "pairs") as pairs:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        elements = (docs.join(wanted, "id", "left_semi").select("id", "text").distinct()
+                    .mapInArrow(of_texts, "id long, elements array<long>"))
+        with staged(elements, "elements") as elements:
+            both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
+                    .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
+                    .withColumn("common", F.size(F.array_intersect("ea", "eb"))))
+            return stage(both.where(F.expr(f"100 * common >= {percent} * (size(ea) + size(eb) - common)")).select("a", "b"), "links")
 
 
 def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps: list[bytes], percent: int,
