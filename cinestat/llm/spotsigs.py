@@ -19,6 +19,7 @@ pair as soon as lengths rule it out.
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -163,19 +164,40 @@ def _compare(texts: list[str]) -> list[tuple]:
              likeness(own[k], new[k]), likeness(own[k], own[k + 1])) for k, text in enumerate(changed)]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column's texts, compressed."""
+    for batch in batches:
+        texts = pa.array([zlib.compress(text.as_py().encode(), 1) for text in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], names=["id", "mark", "packed"])
+
+
+def _unpacked(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about ``set_links.BYTES`` characters, and where each begins."""
+    begin, size, part = 0, 0, []
+    for at, packed in enumerate(texts):
+        part.append(zlib.decompress(packed.as_py()).decode())
+        size += len(part[-1])
+        if size >= set_links.BYTES:
+            yield begin, part
+            begin, size, part = at + 1, 0, []
+    if part:
+        yield begin, part
+
+
 def stability(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How far fingerprints survive an edit: each text's own, that of the
     text with its last third replaced by the beginning of the next document,
     and how alike they and the two documents are.
 
-    Documents follow each other by descending id (null ids last, then by
-    text), the first after the last.  Texts are shuffled once, into ranges of
-    ids; only the first and last text of each range meet in a later step.
-    Null texts are empty.
+    Documents follow each other by descending id (null ids last, equal ids by
+    a hash of the text), the first after the last.  Texts are compressed and
+    shuffled once, into ranges of ids; only the first and last text of each
+    range meet in a later step.  Null texts are empty.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    order = [F.col("id").desc_nulls_last(), F.col("text")]
+    rows = rows.select("id", F.xxhash64("text").alias("mark"), "text").mapInArrow(_packed, f"id {kind}, mark long, packed binary")
+    order = [F.col("id").desc_nulls_last(), F.col("mark")]
 
     def table(ids: list, texts: list, found: list[tuple], part: int | None, first: bool, id_type) -> pa.RecordBatch:
         columns = [list(c) for c in zip(*found)] if found else [[None] * len(ids) for _ in range(5)]
@@ -191,7 +213,7 @@ def stability(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
         part, ids, texts, id_type = TaskContext.get().partitionId(), [], [], None
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for begin, more in set_links._in_parts(batch.column(1)):
+            for begin, more in _unpacked(batch.column(2)):
                 if not ids and more:
                     yield table([batch.column(0)[begin].as_py()], more[:1], [], part, True, id_type)
                 ids += batch.column(0).slice(begin, len(more)).to_pylist()
