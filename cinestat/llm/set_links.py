@@ -25,9 +25,10 @@ from itertools import combinations, groupby
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.llm.components import components
@@ -292,6 +293,33 @@ def may_be_similar(size: int, bits: bytes, other_size: int, other_bits: bytes, p
     return (100 + percent) * (both - (a ^ b).bit_count()) >= 2 * percent * both
 
 
+def possibly_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id in ``ids`` passes and few others do, so that rows
+    can be left out before they are shuffled.  It takes at least 32 bits for
+    each id but never more than 128 MB; beyond that more others pass."""
+    slots, piece = 1 << min(30, max(20, (32 * ids.count()).bit_length())), 1 << 17
+    slot_of = lambda id_: F.pmod(F.xxhash64(id_), F.lit(slots))
+
+    def pack(table: pa.Table) -> pa.Table:
+        bits = np.zeros(piece, bool)
+        bits[table.column("slot").to_numpy() % piece] = True
+        return pa.table({"piece": table.column("piece")[:1], "bits": [zlib.compress(np.packbits(bits).tobytes(), 1)]})
+
+    pieces = (ids.select(slot_of("id").alias("slot")).distinct().withColumn("piece", F.floor(F.col("slot") / piece))
+              .groupBy("piece").applyInArrow(pack, "piece long, bits binary"))
+    found = np.zeros((slots // piece, piece // 8), np.uint8)
+    for row in pieces.collect():
+        found[row["piece"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(found.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(slot: pd.Series) -> pd.Series:
+        at = slot.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return lambda id_: marked(slot_of(id_))
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
     """A stored table of the pairs (``a``, ``b``) of ids whose texts' sets are similar."""
 
@@ -304,7 +332,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) ->
 
     with staged(pairs.where("a <> b").distinct(), "pairs") as pairs:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        elements = (docs.join(wanted, "id", "left_semi").select("id", "text").distinct()
+        elements = (docs.where(possibly_in(wanted)("id")).join(wanted, "id", "left_semi").select("id", "text").distinct()
                     .mapInArrow(of_texts, "id long, elements array<long>"))
         with staged(elements, "elements") as elements:
             both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cinestat.llm import ngram_join, spotsigs, vector_dedup
+from cinestat.llm import ngram_join, set_links, spotsigs, vector_dedup
 
 
 def classes(nodes, linked) -> dict:
@@ -69,6 +69,13 @@ def test_repeated_rows_keep_their_links(spark):
     assert once == twice and len({component for _, component in once}) < len(rows)
 
 
+def test_ids_are_told_from_most_others(spark, documents):
+    ids = spark.range(0, 30_000, 3)
+    passed = {r.id for r in spark.range(30_000).where(set_links.possibly_in(ids)("id")).collect()}
+    assert passed >= set(range(0, 30_000, 3)) and len(passed) < 11_000
+    assert spark.range(100).where(set_links.possibly_in(ids.where("false"))("id")).collect() == []
+
+
 def test_ngram_join_handles_odd_tables(documents):
     assert ngram_join.near_duplicates(documents.where("false")).collect() == []
     found = {r["id"]: r["component"] for r in ngram_join.near_duplicates(documents).collect()}
