@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,3 +91,20 @@ def fulfilment(requests: DataFrame, raw: DataFrame, seconds: int = 3600) -> Data
     outcome = F.when(fetched_at.isNotNull(), "fetched").when(F.col("_known"), "stale").otherwise("missing")
     return (answered.where("request_id is not null").join(pieces, same)
             .select("request_id", "film_id", "requested_at", "list_name", fetched_at.alias("fetched_at"), outcome.alias("outcome")))
+
+
+def open_requests(requests: DataFrame, *fetches: DataFrame) -> DataFrame:
+    """``film_id, open_since, open_requests, last_fetched_at`` of every film
+    that was not fetched since it was last asked for.
+
+    ``fetches`` are tables of ``id, fetched_at``.  A request is open if no
+    fetch of its film came at or after it, so the latest fetch of each film
+    decides; ``last_fetched_at`` is null if there is none.  Requests of one
+    film and time are counted before they are joined.
+    """
+    fetched = [rows.select(F.col("id").alias("film_id"), "fetched_at") for rows in fetches]
+    latest = reduce(DataFrame.unionByName, fetched).where("film_id is not null").groupBy("film_id").agg(F.max("fetched_at").alias("last_fetched_at"))
+    asked = requests.where("film_id is not null").groupBy("film_id", "requested_at").agg(F.count("*").alias("_requests"))
+    return (asked.join(latest, "film_id", "left").where("last_fetched_at is null or last_fetched_at < requested_at")
+            .groupBy("film_id")
+            .agg(F.min("requested_at").alias("open_since"), F.sum("_requests").alias("open_requests"), F.max("last_fetched_at").alias("last_fetched_at")))

@@ -22,6 +22,7 @@ is ever replaced, and a merge that failed at any point can be run again.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,10 +39,11 @@ VERSION_COLUMNS = ("fetched_at", "source", "feed_offset", "valid")
 PART, COMPACTED = "part", "whole"
 
 
-def versions(records: DataFrame, source: int) -> DataFrame:
+def versions(records: DataFrame, source: int, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Cleaned versions of film records that carry an id.
 
     ``records`` are landed rows, or parsed feed rows with ``feed_offset``.
+    ``columns`` are the clean columns to keep.
     """
     keep = ("feed_offset",) if "feed_offset" in records.columns else ()
     rows = row_local_clean(records.where(F.col("id").isNotNull()), keep=keep)
@@ -49,7 +51,7 @@ def versions(records: DataFrame, source: int) -> DataFrame:
         rows = rows.withColumn("feed_offset", F.lit(None).cast("bigint"))
     valid = F.col("title").isNotNull() & F.coalesce(F.col("status") == F.lit(RELEASED), F.lit(False))
     return rows.select(
-        *CLEAN_COLUMNS,
+        *columns,
         "fetched_at",
         F.lit(source).alias("source"),
         "feed_offset",
@@ -147,3 +149,23 @@ def _version_order(prefix: str = ""):
         F.col(f"{prefix}source"),
         F.coalesce(F.col(f"{prefix}feed_offset"), F.lit(-1).cast("bigint")),
     )
+
+
+def catalog_changes(landed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What delivered versions change in the catalogue of the landed ones.
+
+    One row per film whose catalogue row differs: ``change`` is 'added',
+    'removed' or 'changed', ``changed_columns`` names the columns that differ
+    in a changed row, and the clean columns hold the new values (null for a
+    removed film).  Nulls are equal, and so are NaNs.  Only films with a newer
+    delivery are compared.
+    """
+    rows = changed_versions(newest_per_id(landed), newest_per_id(delivered))
+    before, after = F.coalesce("old_valid", F.lit(False)), F.col("valid")
+    values = [c for c in CLEAN_COLUMNS if c != "id"]
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in values]))
+    change = (F.when(after & ~before, "added").when(before & ~after, "removed")
+              .when(before & after & (F.size(differing) > 0), "changed"))
+    return rows.withColumn("change", change).where("change is not null").select(
+        "id", "change", F.when(F.col("change") == "changed", differing).alias("changed_columns"),
+        *[F.when(after, F.col(c)).alias(c) for c in values])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestat.operators import charts, cleaning, estimates, measures, ranking, related, search, summaries
+from cinestat.operators import charts, cleaning, estimates, franchises, measures, ranking, related, search, summaries
 from cinestat.sources.tables import read_records
 
 # Default search: films with the cast member credited as person 1 that are
@@ -281,3 +281,9 @@ def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's revenue as its catalogue entry suggests, beside the known one."""
     return estimates.revenue_estimates(clean(spark, data_dir))
+
+
+def franchise_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every franchise film's place in its series, with its revenue against the
+    film before and the franchise's revenue so far."""
+    return franchises.timeline(franchises.franchise_films(_records(spark, data_dir)))

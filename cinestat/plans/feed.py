@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinestat.operators import audit, history, requests
+from cinestat.operators import audit, history, numbering, popularity, requests, upsert
 from cinestat.operators.cleaning import clean_catalog
 from cinestat.schema import RECORD_SCHEMA
 from cinestat.session import output_dir
 from cinestat.sources import sinks
-from cinestat.sources.json_records import feed_versions, quarantine
-from cinestat.sources.staging import stage
+from cinestat.sources.json_records import ID_ONLY, feed_versions, quarantine
+from cinestat.sources.staging import stage, staged
 from cinestat.sources.tables import read_feed, read_records, read_requests
 
 
@@ -105,3 +105,38 @@ def film_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each film was fetched, and the statuses it went through."""
     status = StructType([RECORD_SCHEMA["id"], RECORD_SCHEMA["status"]])
     return history.status_history(read_records(spark, data_dir), feed_versions(read_feed(spark, data_dir), schema=status))
+
+
+def next_fetch_list(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The films to download next: those not fetched since they were last
+    asked for, the longest-waiting first.  Replaces the previous list."""
+    path = path or os.path.join(output_dir(spark, "next_fetch_list", data_dir), "list")
+    delivered = feed_versions(read_feed(spark, data_dir), schema=ID_ONLY)
+    waiting = requests.open_requests(read_requests(spark, data_dir), read_records(spark, data_dir), delivered)
+    with staged(numbering.in_ranges(waiting, "open_since", "film_id"), "open-requests") as ranges:
+        sinks.write_table(numbering.numbered(ranges), path)
+    return sinks.read_back(spark, path)
+
+
+def catalog_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The films that the feed adds to the catalogue of landed records, changes
+    in it or removes from it, written to their own table and read back."""
+    path = path or os.path.join(output_dir(spark, "catalog_changes", data_dir), "changes")
+    landed = upsert.versions(read_records(spark, data_dir), upsert.LANDED)
+    delivered = upsert.versions(feed_versions(read_feed(spark, data_dir)), upsert.FEED)
+    sinks.write_table(upsert.catalog_changes(landed, delivered), path)
+    return sinks.read_back(spark, path)
+
+
+def monthly_popularity_charts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The ten most popular films at the end of every month, with their place a
+    month before, written to their own table and read back."""
+    path = path or os.path.join(output_dir(spark, "monthly_popularity_charts", data_dir), "charts")
+    fields = StructType([RECORD_SCHEMA[c] for c in (*popularity.COLUMNS, "status")])
+    landed = read_records(spark, data_dir).select(*fields.fieldNames(), "fetched_at")
+    delivered = feed_versions(read_feed(spark, data_dir), schema=fields)
+    versions = (upsert.versions(landed, upsert.LANDED, popularity.COLUMNS)
+                .unionByName(upsert.versions(delivered, upsert.FEED, popularity.COLUMNS)))
+    with staged(popularity.closing_versions(versions), "closing-versions") as closing:
+        sinks.write_table(popularity.monthly_charts(closing), path)
+    return sinks.read_back(spark, path)
