@@ -12,14 +12,18 @@ from cinestat.sources.staging import stage
 FREQUENT = 200  # films beyond which a person's films are not paired one by one
 
 
+def cast_and_directors() -> Column:
+    """The distinct ids of a landed record's cast and directors."""
+    directors = F.filter("credits.crew.id", lambda _, k: F.get(F.col("credits.crew.job"), k) == DIRECTOR_JOB)
+    none = F.array().cast("array<bigint>")
+    return F.array_compact(F.array_union(F.coalesce("credits.cast.id", none), F.coalesce(directors, none)))
+
+
 def film_people(raw: DataFrame) -> DataFrame:
     """``id, people, genres`` of each catalogue film: the distinct ids of its
     cast and directors, and its distinct genre labels."""
-    directors = F.filter("credits.crew.id", lambda _, k: F.get(F.col("credits.crew.job"), k) == DIRECTOR_JOB)
-    none = F.array().cast("array<bigint>")
-    people = F.array_union(F.coalesce("credits.cast.id", none), F.coalesce(directors, none))
     labels = F.split("genres", "\\Q" + NAME_SEPARATOR + "\\E")
-    return (clean_catalog(raw.withColumn("people", F.array_compact(people)), keep=("people",))
+    return (clean_catalog(raw.withColumn("people", cast_and_directors()), keep=("people",))
             .select("id", "people", F.array_remove(F.array_distinct(F.coalesce(labels, F.array().cast("array<string>"))), "").alias("genres")))
 
 

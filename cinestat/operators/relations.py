@@ -49,6 +49,16 @@ def _entities(entries: list[DataFrame], keys: list[str], key: str) -> DataFrame:
     return names.groupBy(key).agg(latest.alias("name"))
 
 
+def film_cast(films: DataFrame) -> DataFrame:
+    """One row per cast entry with an id: ``film_id, person_id, position, name, character``."""
+    return _entries(films, "_cast", "person_id")
+
+
+def people(films: DataFrame) -> DataFrame:
+    """``person_id, name`` of everybody in the cast or crew of a film."""
+    return _entities([film_cast(films), _entries(films, "_crew", "person_id")], ["person_id"] * 2, "person_id")
+
+
 def relational_tables(films: DataFrame) -> dict[str, DataFrame]:
     """The tables by name, from what ``with_nested`` returns.
 
@@ -56,13 +66,13 @@ def relational_tables(films: DataFrame) -> dict[str, DataFrame]:
     entity table.  People who share a name stay apart; repeated list entries
     are kept.
     """
-    cast, crew = _entries(films, "_cast", "person_id"), _entries(films, "_crew", "person_id")
+    cast, crew = film_cast(films), _entries(films, "_crew", "person_id")
     genres, companies = _entries(films, "_genres", "genre_id"), _entries(films, "_companies", "company_id")
     collections = films.select(F.col("_collection.id").alias("collection_id"), "_collection.name", "_fetched_at").where("collection_id is not null")
     links = {"film_cast": cast, "film_crew": crew, "film_genres": genres, "film_companies": companies}
     return {
         "films": with_kpis(films).withColumn("collection_id", F.col("_collection.id")).drop(*REPLACED, *NESTED),
-        "people": _entities([cast, crew], ["person_id"] * 2, "person_id"),
+        "people": people(films),
         "genres": _entities([genres], ["genre_id"], "genre_id"),
         "companies": _entities([companies], ["company_id"], "company_id"),
         "collections": _entities([collections], ["collection_id"], "collection_id"),

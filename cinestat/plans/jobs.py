@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators import charts, export, ranking, relations, search, summaries, upsert
+from cinestat.operators import charts, connections, effects, export, ranking, relations, search, summaries, upsert
 from cinestat.operators.cleaning import clean_catalog
 from cinestat.operators.measures import with_kpis
 from cinestat.plans.catalog import DEFAULT_ACTOR_ID, DEFAULT_DIRECTOR_ID, DEFAULT_GENRES
@@ -161,6 +161,27 @@ def catalog_relational_tables(spark: SparkSession, data_dir: str, path: str | No
         return spark.createDataFrame(list(run_all(writes).items()), TABLES_SCHEMA)
 
 
+def actor_connections(spark: SparkSession, data_dir: str, start: int = DEFAULT_ACTOR_ID, path: str | None = None) -> DataFrame:
+    """How many shared films link every actor to the actor ``start``, with a
+    film and a person that lead one step back; written to a table of its own."""
+    path = path or os.path.join(output_dir(spark, "actor_connections", data_dir), f"from-{start}")
+    films = relations.with_nested(read_records(spark, data_dir))
+    with staged(relations.film_cast(films).select("film_id", "person_id").distinct(), "roles") as roles:
+        with connections.reached_from(roles, start) as reached:
+            actors = roles.select("person_id").distinct().join(relations.people(films), "person_id", "left")
+            sinks.write_table(actors.join(reached, "person_id", "left").select("person_id", "name", "steps", "film_id", "linked_id"), path)
+    return sinks.read_back(spark, path)
+
+
+def people_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each actor and director moves a film's revenue, apart from
+    its budget and the people they work with."""
+    raw = read_records(spark, data_dir)
+    found = effects.people_effects(effects.earning_films(raw))
+    names = relations.people(relations.with_nested(raw))
+    return found.join(names, "person_id", "left").select("person_id", "name", "film_count", "revenue_factor")
+
+
 def catalog_from_json(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """The clean catalogue of landed records stored as JSON Lines under
     ``source``.
