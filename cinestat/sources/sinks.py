@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.operators.export import preview_rows
+from cinestat.sources.staging import stage
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -44,7 +45,10 @@ def write_csv_file(df: DataFrame, path: str) -> None:
 
 def write_preview(df: DataFrame, path: str, n: int = 100, key: str = "id") -> DataFrame:
     """Write the ``n`` rows of ``df`` with the smallest ``key``, arrays
-    flattened, as one CSV file with a header; return those rows."""
-    rows = preview_rows(df, n, key)
+    flattened, as one CSV file with a header; return those rows.
+
+    They are kept in a small table of their own, so ``df`` is computed once.
+    """
+    rows = stage(preview_rows(df, n, key), "preview")
     write_csv_file(rows, path)
     return rows
