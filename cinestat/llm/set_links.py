@@ -7,8 +7,9 @@ sets that would be too many; they enter the inverted lists of their rarest
 elements, as many as any similar set must meet at least one of.  The boundary
 is the size up to which listing subsets moves less data.
 
-Lists are scanned twice: first every set is paired with the list's first one,
-which joins most families of near copies, then with all those it is not
+Lists are scanned twice: first every set is paired with one that it may
+resemble, in long lists only with the first, which joins most families of near
+copies; then, in lists where more pairs are possible, with all those it is not
 joined to yet.  Pairs are tested by bitmaps of their elements, which bound the
 number of differences from below: no similar pair is passed over, and what
 they let through is compared exactly.  No list is capped; in the second scan
@@ -21,7 +22,7 @@ import hashlib
 import math
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import combinations, groupby
+from itertools import combinations, groupby, islice
 from math import comb
 
 import numpy as np
@@ -235,48 +236,64 @@ def _list_links(docs: DataFrame, sets: DataFrame, bitmaps: DataFrame, make: SetM
 def _links_of(members: DataFrame, docs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
     """A stored table of links that join all similar sets of each list."""
 
-    def test_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        key = first = None
-        pairs = []
-        for row in rows:
-            if row[0] != key:
-                key, first = row[0], row[1:]
-            elif may_be_similar(*first[1:], *row[2:], percent):
-                pairs.append((first[0], row[1]))
-            if len(pairs) >= 10_000:
-                yield _pairs(pairs)
-                pairs = []
-        yield _pairs(pairs)
-
-    near_first = (members.select("key", "id", "size", "bitmap").repartition("key").sortWithinPartitions("key", "id")
-                  .mapInArrow(test_first, "a long, b long"))
-    to_first = _similar(docs, near_first, make, percent)
-    joined = components(to_first)
-    joined = (members.join(joined, F.col("id") == F.col("node"), "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    placed = (joined.join(split, "key")
-              .withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "own", "id", "component", "size", "bitmap"))
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for (_, i, j), group in groupby(rows, key=lambda row: row[:3]):
-            own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
-            pairs = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
-            if pairs:
-                yield _pairs(pairs)
-
-    possible = (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(test, "a long, b long"))
-    return to_first.unionByName(_similar(docs, possible, make, percent))
-
-
-def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        for key, group in groupby(rows, key=lambda row: row[0]):
+            first = next(group)
+            if first[1] <= BLOCK:
+                _, _, ids, sizes, bitmaps = map(list, zip(first, *group))
+                possible = possible_links(ids, list(range(len(ids))), sizes, bitmaps, percent)
+                pairs = list({b: (a, b) for a, b in reversed(possible)}.values())
+                if pairs:
+                    yield _pairs(pairs, key if len(possible) > len(pairs) else None)
+            else:
+                near_first = ((first[2], row[2]) for row in group if may_be_similar(*first[3:], *row[3:], percent))
+                yield _pairs([], key)
+                while pairs := list(islice(near_first, 10_000)):
+                    yield _pairs(pairs)
+
+    scanned = (members.select("key", "n", "id", "size", "bitmap").repartition("key").sortWithinPartitions("key", "id")
+               .mapInArrow(scan, "a long, b long, open long"))
+    with staged(scanned, "scanned") as scanned, staged(_once(scanned.where("a is not null")), "pairs") as compared:
+        to_first = _similar(docs, compared, make, percent)
+        # Lists with more pairs that may be similar, unless they are joined by now.
+        open_lists = scanned.where("open is not null").select(F.col("open").alias("id")).distinct()
+        joined = (members.where(possibly_in(open_lists)("key")).join(open_lists.withColumnRenamed("id", "key"), "key", "left_semi")
+                  .join(components(to_first), F.col("id") == F.col("node"), "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+        split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+        blocks = F.ceil(F.col("n") / BLOCK).cast("long")
+        placed = (joined.join(split, "key")
+                  .withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+                  .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                          "own", "id", "component", "size", "bitmap"))
+
+        def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+            for (_, i, j), group in groupby(rows, key=lambda row: row[:3]):
+                own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
+                pairs = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
+                if pairs:
+                    yield _pairs(pairs)
+
+        possible = (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+                    .mapInArrow(test, "a long, b long, open long"))
+        with staged(_once(possible).join(compared, ["a", "b"], "left_anti"), "pairs") as others:
+            return to_first.unionByName(_similar(docs, others, make, percent))
+
+
+def _pairs(pairs: list[tuple[int, int]], open_list: int | None = None) -> pa.RecordBatch:
+    """Rows of pairs and, if given, one more that names a list to scan again."""
+    more = [] if open_list is None else [None]
+    return pa.RecordBatch.from_arrays([*(pa.array([p[k] for p in pairs] + more, pa.int64()) for k in (0, 1)),
+                                       pa.array([None] * len(pairs) + [open_list] * len(more), pa.int64())],
+                                      names=["a", "b", "open"])
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair of different ids once, the smaller id first."""
+    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def may_be_similar(size: int, bits: bytes, other_size: int, other_bits: bytes, percent: int) -> bool:
@@ -321,7 +338,7 @@ def possibly_in(ids: DataFrame) -> Callable[[Column], Column]:
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
-    """A stored table of the pairs (``a``, ``b``) of ids whose texts' sets are similar."""
+    """A stored table of those of ``pairs`` (``a``, ``b``, ids) whose texts' sets are similar."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -330,34 +347,36 @@ def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) ->
                                                   pa.array([x.view(np.int64) for x in make(part)], pa.list_(pa.int64()))],
                                                  names=["id", "elements"])
 
-    with staged(pairs.where("a <> b").distinct(), "pairs") as pairs:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        elements = (docs.where(possibly_in(wanted)("id")).join(wanted, "id", "left_semi").select("id", "text").distinct()
-                    .mapInArrow(of_texts, "id long, elements array<long>"))
-        with staged(elements, "elements") as elements:
-            both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
-                    .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
-                    .withColumn("common", F.size(F.array_intersect("ea", "eb"))))
-            return stage(both.where(F.expr(f"100 * common >= {percent} * (size(ea) + size(eb) - common)")).select("a", "b"), "links")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    elements = (docs.where(possibly_in(wanted)("id")).join(wanted, "id", "left_semi").select("id", "text").distinct()
+                .mapInArrow(of_texts, "id long, elements array<long>"))
+    with staged(elements, "elements") as elements:
+        both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
+                .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
+                .withColumn("common", F.size(F.array_intersect("ea", "eb"))))
+        return stage(both.where(F.expr(f"100 * common >= {percent} * (size(ea) + size(eb) - common)")).select("a", "b"), "links")
 
 
 def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps: list[bytes], percent: int,
                    own: list[int] | None = None) -> list[tuple[int, int]]:
     """Pairs of a block that may be similar and are not in one group yet;
     with ``own``, only pairs between different blocks."""
-    size, group, side = np.array(sizes), np.array(groups), np.array(own or [0] * len(ids))
-    shortest = min(map(len, bitmaps))
-    folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, shortest)) for b in bitmaps])
+    size, group, side, width = np.array(sizes), np.array(groups), np.array(own or [0] * len(ids)), np.array([len(b) for b in bitmaps])
     found = []
-    for at in range(len(ids) - 1):
-        later = slice(at + 1, None)
-        both = size[later] + size[at]
-        open_ = (group[later] != group[at]) & (100 * np.minimum(size[later], size[at]) >= percent * np.maximum(size[later], size[at]))
-        if own:
-            open_ &= side[later] != side[at]
-        open_ = np.flatnonzero(open_)
-        if len(open_):
-            differ = np.bitwise_count(folded[later][open_] ^ folded[at]).sum(1, dtype=np.int64)
-            near = (100 + percent) * (both[open_] - differ) >= 2 * percent * both[open_]
-            found += [(ids[at], ids[at + 1 + k]) for k in open_[near].tolist()]
+    for shortest in np.unique(width).tolist():
+        # Each set with all later ones of its bitmap's width and with longer ones, folded to that width.
+        same = np.flatnonzero(width == shortest)
+        rows = np.append(same, np.flatnonzero((width > shortest) & (percent * size <= 100 * size[same].max())))
+        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(bitmaps[k], np.uint8).reshape(-1, shortest)) for k in rows])
+        for at, row in enumerate(same.tolist()):
+            later = rows[at + 1:]
+            both = size[later] + size[row]
+            open_ = (group[later] != group[row]) & (100 * np.minimum(size[later], size[row]) >= percent * np.maximum(size[later], size[row]))
+            if own:
+                open_ &= side[later] != side[row]
+            open_ = np.flatnonzero(open_)
+            if len(open_):
+                differ = np.bitwise_count(folded[at + 1 + open_] ^ folded[at]).sum(1, dtype=np.int64)
+                near = (100 + percent) * (both[open_] - differ) >= 2 * percent * both[open_]
+                found += [(ids[row], ids[k]) for k in later[open_[near]].tolist()]
     return found
