@@ -1,5 +1,7 @@
 """The corpus pipeline's stages on tables with missing values and repeats."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cinestat.llm import queries
 
@@ -19,6 +21,8 @@ def test_texts_stay_where_no_language_is_known(spark):
 def test_one_row_of_each_class_of_copies_stays(spark):
     one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
     docs = table(spark, [(1, one), (2, one), (2, two), (3, three), (3, three), (None, four), (None, four), (None, one), (7, four)])
+    docs = docs.withColumn("_ROW", F.length("text"))  # a column of the table's own stays as it is
     found = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert found.columns == docs.columns
+    assert found.where("_ROW <> length(text)").count() == 0
     assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, one), (2, two), (3, three), (7, four)]
