@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +23,12 @@ from cinestat.llm import (
 )
 from cinestat.llm.digest_index import DigestIndex
 from cinestat.llm.vectors import complete, in_steps
+from cinestat.session import share_package
 from cinestat.sources.staging import stage_path
 
 SHARDS = 24
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it was imported
-    here, for sessions started outside its folder without installing it."""
-    root = str(Path(__file__).resolve().parents[2])
-    known = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if root not in known.split(os.pathsep):
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
-
-
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     share_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -24,6 +24,19 @@ def test_related_films_match_all_pairs(spark, data_root, folder, frequent):
     assert {tuple(r) for r in related.related_films(people, frequent=frequent).collect()} == expected
 
 
+@pytest.mark.parametrize("frequent", [30, 10_000])
+def test_films_are_searched_in_blocks(spark, frequent):
+    """Two people share all films between them, so pairs grow with the square
+    of the films; the best of several blocks together are the best of all."""
+    films = {k: (sorted({k % 2, *(2 + (k * step) % 23 for step in (1, 3, 7))}), ["Drama", "Crime", "War"][:k % 4]) for k in range(200)}
+    table = spark.createDataFrame([(k, *film) for k, film in films.items()], "id long, people array<long>, genres array<string>")
+    expected = set()
+    for one, (cast, genres) in films.items():
+        pairs = [(-len({*cast} & {*c}), -len({*genres} & {*g}), other) for other, (c, g) in films.items() if other != one and {*cast} & {*c}]
+        expected |= {(one, k, other, -p, -g) for k, (p, g, other) in enumerate(sorted(pairs)[:4], 1)}
+    assert {tuple(r) for r in related.related_films(table, n=4, frequent=frequent, block=60).collect()} == expected
+
+
 def test_film_people_are_cast_and_directors(spark):
     rows = [film(1, "A", people=("x", "y"), staff=(("p", "Writer"), ("q", "Co-Director"), ("r", "Director")), genres=("Drama", "Drama", "")),
             film(2, "B", people=None, staff=None, genres=None), film(3, "C", people=None, staff=(("p", "Director"),))]
