@@ -34,7 +34,8 @@ def people_effects(films: DataFrame, penalty: float = PENALTY, precision: float
     person's value to their films and the films' sums back, as two joins with
     partial sums, and takes out what the line explains by itself; only a few
     totals reach the driver.  So neither the number of people nor one person's
-    films need to fit in one task.
+    films need to fit in one task.  The joins are shuffled even where a side is
+    small: a broadcast would pass it through the driver again in every step.
     """
     x, y, count = F.col("x"), F.col("y"), F.col("film_count")
     with ExitStack() as tables:
@@ -57,10 +58,10 @@ def people_effects(films: DataFrame, penalty: float = PENALTY, precision: float
         while left > precision ** 2 * start:
             own = people.agg(F.sum(count * F.col("step")).alias("level"), F.sum(x * F.col("step")).alias("slope")).first()
             level, slope = own["level"] / line["films"], own["slope"] / line["films"] / spread
-            by_film = roles.join(people.select("person_id", "step"), "person_id").groupBy("id").agg(F.sum("step").alias("sum"))
-            back = roles.select("id", "person_id").join(by_film, "id").groupBy("person_id").agg(F.sum("sum").alias("sum"))
+            by_film = roles.join(people.select("person_id", "step").hint("shuffle_hash"), "person_id").groupBy("id").agg(F.sum("step").alias("sum"))
+            back = roles.select("id", "person_id").join(by_film.hint("shuffle_hash"), "id").groupBy("person_id").agg(F.sum("sum").alias("sum"))
             change = F.col("sum") - F.lit(level) * count - F.lit(slope) * x + F.lit(penalty) * F.col("step")
-            people, total = stored(people.join(back, "person_id").withColumn("change", change).drop("sum"),
+            people, total = stored(people.join(back.hint("shuffle_hash"), "person_id").withColumn("change", change).drop("sum"),
                                    left=F.sum(F.col("rest") * F.col("rest") / scale), along=F.sum(F.col("step") * F.col("change")),
                                    cross=F.sum(F.col("rest") * F.col("change") / scale), square=F.sum(F.col("change") * F.col("change") / scale))
             length = total["left"] / total["along"]

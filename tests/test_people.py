@@ -8,6 +8,7 @@ from films import film, frame
 
 from cinestat.operators import connections, effects, relations
 from cinestat.plans import jobs
+from cinestat.sources.staging import staged
 from cinestat.sources.tables import read_records
 
 
@@ -76,3 +77,15 @@ def test_effects_of_few_films(spark):
     rows = [film(k, "A", budget=5, revenue=10 * k, people=("x",) * (k % 3)) for k in range(1, 8)]  # one budget, films without people
     expected = exact_factors(effects.earning_films(frame(spark, rows)).collect())
     assert fit(rows) == pytest.approx(expected, rel=1e-6)
+
+
+def test_steps_send_no_table_through_the_driver(spark, monkeypatch, capsys):
+    def explained(df, label):
+        df.explain()
+        return staged(df, label)
+
+    monkeypatch.setattr(effects, "staged", explained)
+    films = spark.createDataFrame([(k, [k % 3, 3 + k % 5], float(k % 4), float(k % 7)) for k in range(40)], "id long, people array<long>, x double, y double")
+    assert effects.people_effects(films).count() == 8
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "Broadcast" not in plans
