@@ -2,9 +2,9 @@
 
 Five stages, each over all that the one before it kept: toxic texts go, texts
 without a letter go, one of each class of near copies stays, credentials are
-replaced, and what is left is packed.  Every stage's result is written to the
-session's shared folder and read again, so a lost executor costs one stage's
-tasks at most.
+replaced, and what is left is packed, language by language.  Every stage's
+result is written to the session's shared folder and read again, so a lost
+executor costs one stage's tasks at most.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a letter; a missing ``lang`` is filled in,
-    with ``und`` if no document tells of any language."""
+    """Documents whose text has a letter, with the language that the text itself
+    is in as ``text_lang``, by which they are packed.  A missing ``lang`` is
+    filled in with it; it is ``und`` if no document tells of any language."""
     queries.share_package(spark)
     found = language.language_of(spark, F.col("text"), queries.language_model(docs))["lang_pred"]
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
+    return (docs.where(F.col("text").rlike(r"\p{L}")).withColumn("text_lang", found)
+            .withColumn("lang", F.coalesce("lang", "text_lang")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +59,14 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences of at most 2,048 tokens, one row per piece of a document."""
+    """Sequences of at most 2,048 tokens, one row per piece of a document.
+
+    Documents are laid out by the language of their text first, so that
+    sequences hold one language, except the few where two meet.
+    """
     queries.share_package(spark)
-    return packing.pack(docs, queries.tokenizer_file())
+    by_language = docs.repartitionByRange("text_lang", F.xxhash64("text"))
+    return packing.pack(by_language.sortWithinPartitions("text_lang"), queries.tokenizer_file())
 
 
 STAGES = [

@@ -26,3 +26,13 @@ def test_one_row_of_each_class_of_copies_stays(spark):
     assert found.columns == docs.columns
     assert found.where("_ROW <> length(text)").count() == 0
     assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, one), (2, two), (3, three), (7, four)]
+
+
+def test_most_sequences_hold_one_language(spark):
+    words = {"de": "und der Hund lief durch den Wald ", "en": "then the dog ran through the woods "}  # made up for the test
+    rows = [(k, words["de" if k % 2 else "en"] * (20 + k % 7)) for k in range(400)]
+    docs = table(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en")))
+    found = corpus_pipeline.pack(spark, corpus_pipeline.keep_languages(spark, docs, ""), "")
+    kinds = found.groupBy("sequence_id").agg(F.countDistinct(F.col("doc_id") % 2).alias("languages")).collect()
+    assert found.select("doc_id").distinct().count() == 400
+    assert len(kinds) > 20 and 4 * sum(r.languages > 1 for r in kinds) <= len(kinds)  # those where two languages meet
