@@ -33,11 +33,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestat.llm.components import components
+from cinestat.session import small_batches
 from cinestat.sources.staging import stage, staged
 
 SLOTS, SLICE = 1 << 20, 1 << 14
 BLOCK = 512
-BYTES = 2 << 20  # text handled at once
+BYTES = 1 << 19  # text handled at once; hashing it takes many times its size
 
 # The distinct elements of each text, as sorted unsigned 64-bit hashes.
 SetMaker = Callable[[list[str | None]], list[np.ndarray]]
@@ -155,8 +156,13 @@ def similar_sets(docs: DataFrame, make: SetMaker, percent: int, *, id_col: str =
     nothing.  Ids are integers; a row with a null id links with nothing and
     has a null component, and rows sharing an id share its links.
     """
+    with small_batches(docs.sparkSession):
+        return _joined(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), make, percent, length_parts)
+
+
+def _joined(docs: DataFrame, make: SetMaker, percent: int, length_parts: bool) -> DataFrame:
+    """``similar_sets`` of ``id`` and ``text``."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = spark.sparkContext.broadcast(frequencies(docs, "text", make))
     light = boundary(percent)
     heavy = -(-percent * (light + 1) // 100)  # the smallest set that a large one may resemble

@@ -69,6 +69,19 @@ def test_repeated_rows_keep_their_links(spark):
     assert once == twice and len({component for _, component in once}) < len(rows)
 
 
+def test_texts_are_hashed_a_few_at_a_time(spark, documents):
+    def make(texts):
+        if len(texts) > 1000 or sum(len(t) for t in texts[:-1]) > 1 << 19:
+            raise ValueError(f"{len(texts)} texts at once")
+        return [np.array([len(t)], np.uint64) for t in texts]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for count, size in ((2500, 10), (30, 100_000)):
+        table = spark.range(count).selectExpr("id as doc_id", f"repeat('x', {size}) as text").coalesce(1)
+        assert {r["component"] for r in set_links.similar_sets(table, make, 80).collect()} == {0}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_ids_are_told_from_most_others(spark, documents):
     ids = spark.range(0, 30_000, 3)
     passed = {r.id for r in spark.range(30_000).where(set_links.possibly_in(ids)("id")).collect()}
