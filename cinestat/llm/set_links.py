@@ -7,13 +7,15 @@ sets that would be too many; they enter the inverted lists of their rarest
 elements, as many as any similar set must meet at least one of.  The boundary
 is the size up to which listing subsets moves less data.
 
-Lists are scanned twice: first every set is paired with one that it may
-resemble, in long lists only with the first, which joins most families of near
-copies; then, in lists where more pairs are possible, with all those it is not
-joined to yet.  Pairs are tested by bitmaps of their elements, which bound the
+Lists are scanned up to three times: first every set is paired with one that
+it may resemble, in long lists only with the first, which joins most families
+of near copies; then, in lists where more pairs are possible, the parts of a
+family are joined by their nearest pairs, fewer than there are parts; last,
+every set is paired with all those it is not joined to yet, by finer bitmaps,
+as a large family has many sets that are only just too different.  Pairs are tested by bitmaps of their elements, which bound the
 number of differences from below: no similar pair is passed over, and what
-they let through is compared exactly.  No list is capped; in the second scan
-a long one is tested by many tasks, a pair of blocks in each.
+they let through is compared exactly.  No list is capped; after the first
+scan a long one is tested by many tasks, a pair of blocks in each.
 """
 
 from __future__ import annotations
@@ -129,11 +131,11 @@ def frequencies(docs: DataFrame, text_col: str, make: SetMaker) -> np.ndarray:
     return np.minimum(total.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
-def bitmap(elements: np.ndarray) -> bytes:
+def bitmap(elements: np.ndarray, slots: int = 2) -> bytes:
     """One bit for every slot that an odd number of elements falls into, in
-    at least twice as many slots as elements.  Halving the number of slots
+    at least ``slots`` times as many slots as elements.  Halving the number of slots
     folds the halves together."""
-    bits = np.zeros(1 << max(6, (2 * len(elements) - 1).bit_length()), np.uint8)
+    bits = np.zeros(1 << max(6, (slots * len(elements) - 1).bit_length()), np.uint8)
     np.bitwise_xor.at(bits, (elements >> np.uint64(32)).astype(np.int64) & len(bits) - 1, 1)
     return np.packbits(bits).tobytes()
 
@@ -249,7 +251,7 @@ def _links_of(members: DataFrame, docs: DataFrame, make: SetMaker, percent: int)
             if first[1] <= BLOCK:
                 _, _, ids, sizes, bitmaps = map(list, zip(first, *group))
                 possible = possible_links(ids, list(range(len(ids))), sizes, bitmaps, percent)
-                pairs = list({b: (a, b) for a, b in reversed(possible)}.values())
+                pairs = list({b: (a, b) for _, a, b in reversed(possible)}.values())
                 if pairs:
                     yield _pairs(pairs, key if len(possible) > len(pairs) else None)
             else:
@@ -261,32 +263,51 @@ def _links_of(members: DataFrame, docs: DataFrame, make: SetMaker, percent: int)
     scanned = (members.select("key", "n", "id", "size", "bitmap").repartition("key").sortWithinPartitions("key", "id")
                .mapInArrow(scan, "a long, b long, open long"))
     with staged(scanned, "scanned") as scanned, staged(_once(scanned.where("a is not null")), "pairs") as compared:
-        to_first = _similar(docs, compared, make, percent)
-        # Lists with more pairs that may be similar, unless they are joined by now.
-        open_lists = scanned.where("open is not null").select(F.col("open").alias("id")).distinct()
-        joined = (members.where(possibly_in(open_lists)("key")).join(open_lists.withColumnRenamed("id", "key"), "key", "left_semi")
-                  .join(components(to_first), F.col("id") == F.col("node"), "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-        blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-        placed = (joined.join(split, "key")
-                  .withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-                  .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                          "own", "id", "component", "size", "bitmap"))
-
-        def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-            for (_, i, j), group in groupby(rows, key=lambda row: row[:3]):
-                own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
-                pairs = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
-                if pairs:
-                    yield _pairs(pairs)
+        links = _similar(docs, compared, make, percent)
+        split = _split_lists(members, scanned, links)
+        with staged(_between_groups(split, percent, nearest=True), "scanned") as scanned, \
+                staged(_once(scanned).join(compared, ["a", "b"], "left_anti"), "pairs") as nearest:
+            links = links.unionByName(_similar(docs, nearest, make, percent))
+            if scanned.where("open is not null").isEmpty():
+                return links
+            with staged(_split_lists(members, scanned, links), "split") as split:
+                finer = split.drop("size", "bitmap").join(_fine_bitmaps(docs, split.select("id").distinct(), make), "id")
+                others = _once(_between_groups(finer, percent)).join(compared.unionByName(nearest), ["a", "b"], "left_anti")
+                with staged(others, "pairs") as others:
+                    return links.unionByName(_similar(docs, others, make, percent))
+
+
+def _split_lists(members: DataFrame, scanned: DataFrame, links: DataFrame) -> DataFrame:
+    """Members, with their ``component``, of the lists that ``scanned`` left open and ``links`` do not join yet."""
+    open_lists = scanned.where("open is not null").select(F.col("open").alias("id")).distinct()
+    joined = (members.where(possibly_in(open_lists)("key")).join(open_lists.withColumnRenamed("id", "key"), "key", "left_semi")
+              .join(components(links), F.col("id") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    split = joined.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    return joined.join(split, "key").select("key", "n", "id", "component", "size", "bitmap")
+
+
+def _between_groups(members: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+    """Pairs of a list's members that may be similar and are of different
+    components; with ``nearest`` only the nearest that join all that can be
+    joined, and the lists where more are possible."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
+    placed = (members.withColumn("own", F.pmod(F.xxhash64("id", F.lit("block")), blocks))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      "own", "id", "component", "size", "bitmap"))
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (key, i, j), group in groupby(rows, key=lambda row: row[:3]):
+            own, ids, groups, sizes, bitmaps = map(list, zip(*(row[3:] for row in group)))
+            possible = possible_links(ids, groups, sizes, bitmaps, percent, own if i != j else None)
+            pairs = joining_links(possible, dict(zip(ids, groups))) if nearest else [(a, b) for _, a, b in possible]
+            if pairs:
+                yield _pairs(pairs, key if len(possible) > len(pairs) else None)
 
-        possible = (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-                    .mapInArrow(test, "a long, b long, open long"))
-        with staged(_once(possible).join(compared, ["a", "b"], "left_anti"), "pairs") as others:
-            return to_first.unionByName(_similar(docs, others, make, percent))
+    return (placed.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInArrow(test, "a long, b long, open long"))
 
 
 def _pairs(pairs: list[tuple[int, int]], open_list: int | None = None) -> pa.RecordBatch:
@@ -343,19 +364,30 @@ def possibly_in(ids: DataFrame) -> Callable[[Column], Column]:
     return lambda id_: marked(slot_of(id_))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
-    """A stored table of those of ``pairs`` (``a``, ``b``, ids) whose texts' sets are similar."""
+def _sets_of(docs: DataFrame, ids: DataFrame, make: SetMaker, describe: Callable[[list[np.ndarray]], dict], schema: str) -> DataFrame:
+    """``id`` and what ``describe`` tells of the sets of the texts with one of ``ids``."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, part in _in_parts(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(part)),
-                                                  pa.array([x.view(np.int64) for x in make(part)], pa.list_(pa.int64()))],
-                                                 names=["id", "elements"])
+                yield pa.RecordBatch.from_pydict({"id": batch.column(0).slice(begin, len(part)), **describe(make(part))})
+
+    return (docs.where(possibly_in(ids)("id")).join(ids, "id", "left_semi").select("id", "text").distinct()
+            .mapInArrow(of_texts, f"id long, {schema}"))
+
+
+def _fine_bitmaps(docs: DataFrame, ids: DataFrame, make: SetMaker) -> DataFrame:
+    return _sets_of(docs, ids, make, lambda sets: {"size": pa.array([len(x) for x in sets], pa.int32()),
+                                                   "bitmap": pa.array([bitmap(x, 16) for x in sets], pa.binary())},
+                    "size int, bitmap binary").where("size > 0")
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) -> DataFrame:
+    """A stored table of those of ``pairs`` (``a``, ``b``, ids) whose texts' sets are similar."""
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    elements = (docs.where(possibly_in(wanted)("id")).join(wanted, "id", "left_semi").select("id", "text").distinct()
-                .mapInArrow(of_texts, "id long, elements array<long>"))
+    elements = _sets_of(docs, wanted, make, lambda sets: {"elements": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))},
+                        "elements array<long>")
     with staged(elements, "elements") as elements:
         both = (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("ea")), "a")
                 .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("eb")), "b")
@@ -364,9 +396,10 @@ def _similar(docs: DataFrame, pairs: DataFrame, make: SetMaker, percent: int) ->
 
 
 def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps: list[bytes], percent: int,
-                   own: list[int] | None = None) -> list[tuple[int, int]]:
-    """Pairs of a block that may be similar and are not in one group yet;
-    with ``own``, only pairs between different blocks."""
+                   own: list[int] | None = None) -> list[tuple[int, int, int]]:
+    """Pairs of a block that may be similar and are not in one group yet, each
+    after the number of bits it differs in; with ``own``, only pairs between
+    different blocks."""
     size, group, side, width = np.array(sizes), np.array(groups), np.array(own or [0] * len(ids)), np.array([len(b) for b in bitmaps])
     found = []
     for shortest in np.unique(width).tolist():
@@ -384,5 +417,24 @@ def possible_links(ids: list[int], groups: list[int], sizes: list[int], bitmaps:
             if len(open_):
                 differ = np.bitwise_count(folded[at + 1 + open_] ^ folded[at]).sum(1, dtype=np.int64)
                 near = (100 + percent) * (both[open_] - differ) >= 2 * percent * both[open_]
-                found += [(ids[row], ids[k]) for k in later[open_[near]].tolist()]
+                found += [(d, ids[row], ids[k]) for d, k in zip(differ[near].tolist(), later[open_[near]].tolist())]
     return found
+
+
+def joining_links(possible: list[tuple[int, int, int]], groups: dict[int, int]) -> list[tuple[int, int]]:
+    """The nearest of ``possible`` links that join all groups which they can
+    join, always fewer than there are groups."""
+    parent = {group: group for group in groups.values()}
+
+    def first(group: int) -> int:
+        while parent[group] != group:
+            parent[group] = group = parent[parent[group]]
+        return group
+
+    links = []
+    for _, a, b in sorted(possible):
+        one, other = first(groups[a]), first(groups[b])
+        if one != other:
+            parent[one] = other
+            links.append((a, b))
+    return links

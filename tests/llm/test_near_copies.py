@@ -69,6 +69,25 @@ def test_repeated_rows_keep_their_links(spark):
     assert once == twice and len({component for _, component in once}) < len(rows)
 
 
+def test_a_large_family_is_joined_without_all_its_pairs(spark, monkeypatch):
+    """The first text of the family's list is not similar to any other in it."""
+    shared, frequent = [f"w{k}" for k in range(115)], [f"x{k}" for k in range(34)]
+    texts = [shared + frequent] + [shared + [f"edit{k}-{n}" for n in range(5)] for k in range(60)]
+    texts += [frequent + [f"own{k}-{n}" for n in range(86)] for k in range(100)]
+    compared, similar = [], set_links._similar
+
+    def counted(docs, pairs, *more):
+        compared.append(pairs.count())
+        return similar(docs, pairs, *more)
+
+    monkeypatch.setattr(set_links, "_similar", counted)
+    monkeypatch.setattr(set_links, "BLOCK", 32)
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r["id"]: r["component"] for r in ngram_join.near_duplicates(table, words=1).collect()}
+    assert found == {k: 1 if 1 <= k <= 60 else k for k in range(len(texts))}
+    assert sum(compared) < 3 * 60, compared
+
+
 def test_texts_are_hashed_a_few_at_a_time(spark, documents):
     def make(texts):
         if len(texts) > 1000 or sum(len(t) for t in texts[:-1]) > 1 << 19:
